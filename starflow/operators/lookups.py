@@ -34,7 +34,8 @@ class Lookups:
 
 
 def _ids(df: DataFrame, id_col: str, as_col: str) -> DataFrame:
-    return df.select(F.col(id_col).alias(as_col)).where(F.col(as_col).isNotNull()).distinct()
+    # Semi-joins only test existence, so the ids need no de-duplication (and no shuffle).
+    return df.select(F.col(id_col).alias(as_col)).where(F.col(as_col).isNotNull())
 
 
 def resolve_codes(trips: DataFrame, lookups: Lookups) -> DataFrame:
@@ -52,7 +53,7 @@ def code_problems(trips: DataFrame, lookups: Lookups) -> DataFrame:
     true when the code is NULL or absent from its dimension."""
 
     def flag(df: DataFrame, dim: DataFrame, dim_id: str, col: str, name: str) -> DataFrame:
-        known = _ids(dim, dim_id, f"_{name}_id").withColumn(f"_{name}_hit", F.lit(True))
+        known = _ids(dim, dim_id, f"_{name}_id").distinct().withColumn(f"_{name}_hit", F.lit(True))
         joined = df.join(known, F.col(col) == F.col(f"_{name}_id"), "left")
         return joined.withColumn(name, F.col(f"_{name}_hit").isNull()).drop(f"_{name}_id", f"_{name}_hit")
 

@@ -69,6 +69,40 @@ def fact_rows(trips: DataFrame) -> DataFrame:
     return out.withColumn("pickup_month", minute_key_month("pickup_datetime_id"))
 
 
+def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+
+
+def bucket_offsets(df: DataFrame, key: str, buckets: int = ID_BUCKETS) -> tuple[DataFrame, int]:
+    """Per hash bucket of ``key``, the number of rows in lower buckets, and the total row count.
+
+    Only the per-bucket counts (at most ``buckets`` rows) reach the driver.
+    """
+    counts = sorted(
+        (int(r[0]), int(r[1]))
+        for r in _with_bucket(df, key, buckets).groupBy("_bucket").agg(F.count(F.lit(1))).collect()
+    )
+    offsets, running = [], 0
+    for bucket, n in counts:
+        offsets.append((bucket, running))
+        running += n
+    spark = df.sparkSession
+    frame = spark.createDataFrame(offsets, "_bucket int, _offset long")
+    return frame, running
+
+
+def number_rows(df: DataFrame, key: str, id_col: str, start_after: int, offsets: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Give rows with distinct ``key`` values the ids ``start_after + 1`` onward, using
+    offsets from ``bucket_offsets``: each bucket is numbered by key in its own task."""
+    numbered = _with_bucket(df, key, buckets).withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    )
+    out = numbered.join(F.broadcast(offsets), "_bucket")
+    return out.withColumn(id_col, (F.lit(start_after) + F.col("_offset") + F.col("_rn")).cast(T.LongType())).drop(
+        "_bucket", "_rn", "_offset"
+    )
+
+
 def assign_surrogate_ids(new_rows: DataFrame, key: str, id_col: str, start_after: int, buckets: int = ID_BUCKETS) -> DataFrame:
     """Give rows with distinct ``key`` values the ids ``start_after + 1`` to ``start_after + n``.
 
@@ -78,7 +112,7 @@ def assign_surrogate_ids(new_rows: DataFrame, key: str, id_col: str, start_after
     place, so there is no global sort, and the ids depend only on the set of keys,
     never on partitioning or input order.
     """
-    with_bucket = new_rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    with_bucket = _with_bucket(new_rows, key, buckets)
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
@@ -87,11 +121,7 @@ def assign_surrogate_ids(new_rows: DataFrame, key: str, id_col: str, start_after
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = with_bucket.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
-    out = numbered.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(id_col, (F.lit(start_after) + F.col("_offset") + F.col("_rn")).cast(T.LongType())).drop(
-        "_bucket", "_rn", "_offset"
-    )
+    return number_rows(new_rows, key, id_col, start_after, offsets, buckets)
 
 
 def summarize_fact(fact: DataFrame, lookups: Lookups) -> DataFrame:

@@ -28,10 +28,13 @@ class TableSpec:
     name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
+    # Stored columns kept for lineage that readers of the table do not see by default.
+    lineage: tuple[tuple[str, T.DataType], ...] = ()
 
     @property
     def stored_schema(self) -> T.StructType:
-        extra = [T.StructField(c, T.IntegerType(), True) for c in self.partition_by if c not in self.schema.fieldNames()]
+        extra = [T.StructField(n, t, True) for n, t in self.lineage]
+        extra += [T.StructField(c, T.IntegerType(), True) for c in self.partition_by if c not in self.schema.fieldNames()]
         return T.StructType(list(self.schema.fields) + extra)
 
 
@@ -46,7 +49,8 @@ TABLES: dict[str, TableSpec] = {
     "dim_payment_type": TableSpec("gold", "dim_payment_type", schemas.PAYMENT_TYPES),
     "dim_rate_code": TableSpec("gold", "dim_rate_code", schemas.RATE_CODES),
     "dim_datetime": TableSpec("gold", "dim_datetime", schemas.DIM_DATETIME, (MONTH_PARTITION,)),
-    "fact_trip": TableSpec("gold", "fact_trip", schemas.FACT_TRIP, (FACT_PARTITION,)),
+    # Each fact row also keeps the id of the load that added it.
+    "fact_trip": TableSpec("gold", "fact_trip", schemas.FACT_TRIP, (FACT_PARTITION,), (("load_id", T.LongType()),)),
     "fact_trip_summary": TableSpec("gold", "fact_trip_summary", schemas.TRIP_SUMMARY, ("year", "month")),
     "etl_load_events": TableSpec("control", "etl_load_events", schemas.LOAD_EVENTS),
 }

@@ -19,7 +19,9 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).isoformat()
+        t = pd.Timestamp(v)
+        # A date read back through pandas becomes a midnight timestamp; compare both as dates.
+        return t.date().isoformat() if t == t.normalize() else t.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if v is pd.NaT:
