@@ -52,6 +52,7 @@ class FactLoadResult:
     inserted: int
     fact_rows: int
     months: list[int]
+    gained_months: list[int]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -189,11 +190,12 @@ def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, month
     new.write.parquet(path)
     staged = wh.spark.read.schema(new.schema).parquet(path)
     offsets, inserted = bucket_offsets(staged, "trip_key")
+    gained = _months(staged, FACT_PARTITION) if inserted else []
     if inserted:
         numbered = number_rows(staged, "trip_key", "trip_id", int(before["top"] or 0), offsets)
         wh.append("fact_trip", numbered.withColumn("load_id", F.lit(load_id).cast("long")))
     delete_own_path(wh.spark, path)
-    return FactLoadResult(inserted, int(before["rows"]) + inserted, months)
+    return FactLoadResult(inserted, int(before["rows"]) + inserted, months, gained)
 
 
 def build_summary(wh: Warehouse) -> DataFrame:
@@ -260,8 +262,10 @@ def load_month(
         load_calendar(wh, all_months)
         result = load_fact(wh, lookups, load_id, pickup_months)
         status, rows_loaded, inserted, error = "SUCCESS", result.fact_rows, result.inserted, None
+        gained = result.gained_months
     except Exception as exc:  # the log records any failure of the load
         status, rows_loaded, inserted, error = "FAILED", 0, 0, (str(exc).strip() or type(exc).__name__)
+        gained = []
     closed_at = clock()
     audit.append_event(wh, load_id, 2, year, month, status, rows_loaded, inserted, closed_at, source_file, error)
     return {
@@ -274,6 +278,7 @@ def load_month(
         "load_date": closed_at,
         "source_file_name": source_file,
         "error_message": error,
+        "gained_months": gained,
     }
 
 
@@ -540,7 +545,7 @@ SELECT trip_key,
        CAST(strftime(dropoff_datetime, '%Y%m%d%H%M') AS BIGINT) AS dropoff_datetime_id,
        pickup_location_id, dropoff_location_id, payment_type AS payment_type_id, rate_code_id, vendor_id, passenger_count,
        trip_distance, fare_amount, tip_amount, extra, mta_tax, tolls_amount, improvement_surcharge, congestion_surcharge,
-       airport_fee, cbd_congestion_fee, total_amount, source_file, pickup_datetime
+       airport_fee, cbd_congestion_fee, total_amount, source_file, pickup_datetime, dropoff_datetime
 FROM firsts
 """
 

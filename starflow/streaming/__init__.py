@@ -1,0 +1 @@
+"""Continuous ingestion of landed trip files with Structured Streaming."""
