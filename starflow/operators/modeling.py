@@ -73,22 +73,29 @@ def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def bucket_offsets(df: DataFrame, key: str, buckets: int = ID_BUCKETS) -> tuple[DataFrame, int]:
-    """Per hash bucket of ``key``, the number of rows in lower buckets, and the total row count.
-
-    Only the per-bucket counts (at most ``buckets`` rows) reach the driver.
+def bucket_offsets(
+    df: DataFrame, key: str, buckets: int = ID_BUCKETS, group: str | None = None
+) -> tuple[DataFrame, int, list]:
+    """Per hash bucket of ``key``, the number of rows in lower buckets; the total row count;
+    and the distinct values of the optional ``group`` column among the rows.
+
+    Only the per-bucket (and per-group) counts, at most ``buckets`` times the groups, reach
+    the driver.
     """
-    counts = sorted(
-        (int(r[0]), int(r[1]))
-        for r in _with_bucket(df, key, buckets).groupBy("_bucket").agg(F.count(F.lit(1))).collect()
-    )
+    keys = ["_bucket"] + ([group] if group else [])
+    rows = _with_bucket(df, key, buckets).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()
+    per_bucket: dict[int, int] = {}
+    groups = set()
+    for r in rows:
+        per_bucket[int(r["_bucket"])] = per_bucket.get(int(r["_bucket"]), 0) + int(r["_n"])
+        if group:
+            groups.add(r[group])
     offsets, running = [], 0
-    for bucket, n in counts:
+    for bucket in sorted(per_bucket):
         offsets.append((bucket, running))
-        running += n
-    spark = df.sparkSession
-    frame = spark.createDataFrame(offsets, "_bucket int, _offset long")
-    return frame, running
+        running += per_bucket[bucket]
+    frame = df.sparkSession.createDataFrame(offsets, "_bucket int, _offset long")
+    return frame, running, sorted(g for g in groups if g is not None)
 
 
 def number_rows(df: DataFrame, key: str, id_col: str, start_after: int, offsets: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:

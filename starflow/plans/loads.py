@@ -189,8 +189,7 @@ def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, month
     path = new_work_dir(wh.spark, "fact-new")
     new.write.parquet(path)
     staged = wh.spark.read.schema(new.schema).parquet(path)
-    offsets, inserted = bucket_offsets(staged, "trip_key")
-    gained = _months(staged, FACT_PARTITION) if inserted else []
+    offsets, inserted, gained = bucket_offsets(staged, "trip_key", group=FACT_PARTITION)
     if inserted:
         numbered = number_rows(staged, "trip_key", "trip_id", int(before["top"] or 0), offsets)
         wh.append("fact_trip", numbered.withColumn("load_id", F.lit(load_id).cast("long")))
@@ -241,13 +240,15 @@ def load_month(
     source_file: str,
     clock: audit.Clock = audit.wall_clock,
     lookups: Lookups | None = None,
+    load_id: int | None = None,
 ) -> dict:
     """One logged incremental load of one landed file. Errors are recorded, not raised.
 
-    ``lookups`` may pass dimensions already checked in the same run. Returns the attempt's
-    log entry as a dict with the columns of ``schemas.LOAD_ENTRY``.
+    ``lookups`` may pass dimensions already checked in the same run, and ``load_id`` an id
+    the caller knows to be above every logged one (a run that logs loads one after another).
+    Returns the attempt's log entry as a dict with the columns of ``schemas.LOAD_ENTRY``.
     """
-    load_id = audit.next_load_id(wh)
+    load_id = load_id or audit.next_load_id(wh)
     audit.append_event(wh, load_id, 1, year, month, "RUNNING", 0, 0, clock(), source_file, None)
     try:
         lookups = lookups or warehouse_lookups(wh)
@@ -310,8 +311,10 @@ def backfill(
     load_code_lookups(wh, tables.payment_types, tables.rate_codes)
     landing, manifest = tables.trip_records, tables.file_manifest
     lookups = warehouse_lookups(wh)
+    first_id = audit.next_load_id(wh)
     entries = [
-        load_month(wh, landing, manifest, year, m, f, clock, lookups) for m, f in load_order(manifest, year, months)
+        load_month(wh, landing, manifest, year, m, f, clock, lookups, first_id + i)
+        for i, (m, f) in enumerate(load_order(manifest, year, months))
     ]
     build_summary(wh)
     return entries
@@ -376,9 +379,10 @@ def load_month_each_file(spark: SparkSession, source_dir: str, year: int = DEFAU
     load_zone_lookup(wh, tables.zone_lookup)
     load_code_lookups(wh, tables.payment_types, tables.rate_codes)
     lookups = warehouse_lookups(wh)
+    first_id = audit.next_load_id(wh)
     entries = [
-        load_month(wh, tables.trip_records, tables.file_manifest, year, m, f, lookups=lookups)
-        for m, f in load_order(tables.file_manifest, year)
+        load_month(wh, tables.trip_records, tables.file_manifest, year, m, f, lookups=lookups, load_id=first_id + i)
+        for i, (m, f) in enumerate(load_order(tables.file_manifest, year))
     ]
     return entries_frame(spark, entries)
 
