@@ -43,6 +43,10 @@ from starflow.sources.tables import InputTables
 from starflow.sources.warehouse import FACT_PARTITION, MONTH_PARTITION, Warehouse
 
 
+# Target rows per fact file written by one load.
+ROWS_PER_FILE = 2_000_000
+
+
 class LoadError(RuntimeError):
     """A load that must not write: its message goes to the load log."""
 
@@ -170,7 +174,9 @@ def load_calendar(wh: Warehouse, months: list[int] | None = None) -> None:
         months = silver_months(wh)[1]
     minutes = calendar_rows(trip_minutes(wh.read("silver")))
     stored = wh.read_months("dim_datetime", months).select("datetime_id", MONTH_PARTITION)
-    wh.append("dim_datetime", minutes.join(stored, ["datetime_id", MONTH_PARTITION], "left_anti"))
+    new = minutes.join(stored, ["datetime_id", MONTH_PARTITION], "left_anti")
+    # A month holds at most 44,640 minutes, so each load writes one file per month touched.
+    wh.append("dim_datetime", new.repartition(MONTH_PARTITION))
 
 
 def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, months: list[int] | None = None) -> FactLoadResult:
@@ -192,7 +198,13 @@ def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, month
     offsets, inserted, gained = bucket_offsets(staged, "trip_key", group=FACT_PARTITION)
     if inserted:
         numbered = number_rows(staged, "trip_key", "trip_id", int(before["top"] or 0), offsets)
-        wh.append("fact_trip", numbered.withColumn("load_id", F.lit(load_id).cast("long")))
+        # Files of about ROWS_PER_FILE rows per pickup month: the month and a hash of the key
+        # spread a large month over many tasks instead of one.
+        spread = max(1, inserted // ROWS_PER_FILE)
+        shaped = numbered.repartition(
+            max(1, len(gained)) * spread, FACT_PARTITION, F.pmod(F.xxhash64("trip_key"), F.lit(spread))
+        )
+        wh.append("fact_trip", shaped.withColumn("load_id", F.lit(load_id).cast("long")))
     delete_own_path(wh.spark, path)
     return FactLoadResult(inserted, int(before["rows"]) + inserted, months, gained)
 
@@ -200,7 +212,8 @@ def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, month
 def build_summary(wh: Warehouse) -> DataFrame:
     """Replace the summary with the rollup of the whole fact."""
     lk = warehouse_lookups(wh, require_rows=False)
-    wh.overwrite("fact_trip_summary", summarize_fact(wh.read("fact_trip"), lk))
+    # The rollup is bounded by months x borough pairs x payment labels: one file per month.
+    wh.overwrite("fact_trip_summary", summarize_fact(wh.read("fact_trip"), lk).repartition("year", "month"))
     return wh.read("fact_trip_summary")
 
 
@@ -209,7 +222,7 @@ def refresh_summary_months(wh: Warehouse, months: list[int]) -> DataFrame:
     partitions alone; every other month stays as stored."""
     if months:
         lk = warehouse_lookups(wh, require_rows=False)
-        fresh = summarize_fact(wh.read_months("fact_trip", months), lk)
+        fresh = summarize_fact(wh.read_months("fact_trip", months), lk).repartition("year", "month")
         # A dynamic overwrite replaces exactly the (year, month) partitions present in
         # ``fresh``; the fact only gains rows, so every touched month is present.
         wh.overwrite_partitions("fact_trip_summary", fresh)

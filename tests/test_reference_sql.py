@@ -1,0 +1,102 @@
+"""Warehouse, log, check and report jobs against the DuckDB statements that define them."""
+
+from __future__ import annotations
+
+import pytest
+from conftest import duck_with_tables
+from frames import frame_diff
+
+from starflow.plans import approx, audit, checks, loads, reports, restart
+
+CASES = [
+    (loads.clean_trips, loads.CLEAN_TRIPS_SQL),
+    (loads.load_zone_lookup_job, loads.LOAD_ZONE_LOOKUP_SQL),
+    (loads.load_code_lookups_job, loads.LOAD_CODE_LOOKUPS_SQL),
+    (loads.load_calendar_job, loads.LOAD_CALENDAR_SQL),
+    (loads.build_trip_summary, loads.BUILD_TRIP_SUMMARY_SQL),
+    (loads.run_warehouse_script, loads.RUN_WAREHOUSE_SCRIPT_SQL),
+    (restart.incremental_summary_refresh, loads.BUILD_TRIP_SUMMARY_SQL),
+    (audit.latest_load_status, audit.LATEST_LOAD_STATUS_SQL),
+    (audit.load_attempt_summary, audit.LOAD_ATTEMPT_SUMMARY_SQL),
+    (audit.check_load_status_domain, audit.CHECK_LOAD_STATUS_DOMAIN_SQL),
+    (checks.manifest_reconciliation, checks.MANIFEST_RECONCILIATION_SQL),
+    (checks.redelivered_lines, checks.REDELIVERED_LINES_SQL),
+    (checks.late_trips_by_file, checks.LATE_TRIPS_BY_FILE_SQL),
+    (checks.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
+    (checks.check_field_widths, checks.CHECK_FIELD_WIDTHS_SQL),
+    (checks.check_summary_reconciles, checks.CHECK_SUMMARY_RECONCILES_SQL),
+    (checks.check_zone_lookup_labels, checks.CHECK_ZONE_LOOKUP_LABELS_SQL),
+    (checks.check_amount_consistency, checks.CHECK_AMOUNT_CONSISTENCY_SQL),
+    (reports.fact_trip_enriched, reports.FACT_TRIP_ENRICHED_SQL),
+    (reports.borough_activity, reports.BOROUGH_ACTIVITY_SQL),
+    (reports.payment_mix, reports.PAYMENT_MIX_SQL),
+    (reports.borough_distance_and_tips, reports.BOROUGH_DISTANCE_AND_TIPS_SQL),
+    (reports.monthly_revenue_trend, reports.MONTHLY_REVENUE_TREND_SQL),
+    (reports.borough_flow_matrix, reports.BOROUGH_FLOW_MATRIX_SQL),
+    (reports.hourly_demand_profile, reports.HOURLY_DEMAND_PROFILE_SQL),
+    (reports.weekend_weekday_comparison, reports.WEEKEND_WEEKDAY_COMPARISON_SQL),
+    (reports.top_pickup_zones, reports.TOP_PICKUP_ZONES_SQL),
+    (reports.vendor_month_activity, reports.VENDOR_MONTH_ACTIVITY_SQL),
+    (reports.fee_revenue_by_month, reports.FEE_REVENUE_BY_MONTH_SQL),
+    (reports.trip_duration_by_borough, reports.TRIP_DURATION_BY_BOROUGH_SQL),
+    (reports.passenger_count_distribution, reports.PASSENGER_COUNT_DISTRIBUTION_SQL),
+    (reports.rate_code_mix, reports.RATE_CODE_MIX_SQL),
+    (reports.daily_trip_counts, reports.DAILY_TRIP_COUNTS_SQL),
+    (reports.airport_trip_report, reports.AIRPORT_TRIP_REPORT_SQL),
+    (approx.approx_top_zone_pairs, approx.APPROX_TOP_ZONE_PAIRS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, job, sql):
+    source = str(data_root / "sf0.001")
+    got = job(spark, source).toPandas()
+    expected = duck_with_tables(source).execute(sql).df()
+    assert frame_diff(got, expected) is None, frame_diff(got, expected)
+
+
+def test_fact_ids_run_from_one_without_gaps(spark, data_root):
+    ids = loads.assign_trip_ids(spark, str(data_root / "sf0.001")).toPandas()
+    assert sorted(ids.trip_id) == list(range(1, len(ids) + 1))
+    blocks = ids.groupby("source_file").trip_id.agg(["min", "max", "count"]).sort_values("min")
+    assert (blocks["max"] - blocks["min"] + 1 == blocks["count"]).all()
+
+
+def test_second_backfill_adds_nothing(spark, data_root):
+    from starflow.sources.tables import InputTables
+
+    wh = loads.full_warehouse(spark, str(data_root / "sf0.001"))
+    before = wh.read("fact_trip").count()
+    again = loads.backfill(wh, InputTables(spark, str(data_root / "sf0.001")))
+    assert all(e["rows_inserted"] == 0 for e in again if e["status"] == "SUCCESS")
+    assert wh.read("fact_trip").count() == before
+
+
+def test_approximations_hold_their_bounds(spark, data_root):
+    source = str(data_root / "sf0.001")
+    est = approx.approx_distinct_trip_keys(spark, source).toPandas()
+    from starflow.plans.batch import CLEAN_TRIP_ROWS_SQL
+
+    exact = duck_with_tables(source).execute(
+        f"SELECT year(pickup_datetime) AS year, month(pickup_datetime) AS month, count(*) AS n, count(DISTINCT trip_key) AS k "
+        f"FROM ({CLEAN_TRIP_ROWS_SQL}) c GROUP BY 1, 2"
+    ).df()
+    merged = est.merge(exact, on=["year", "month"])
+    assert len(merged) == len(exact) == len(est)
+    assert (merged.row_count == merged.n).all()
+    assert ((merged.approx_keys - merged.k).abs() <= 0.05 * merged.k).all()
+
+    q = reports.approx_fare_quantiles(spark, source).toPandas()
+    fares = reports.fact_trip_enriched(spark, source).toPandas()
+    for _, row in q.iterrows():
+        sub = fares[fares.pickup_borough.eq(row.pickup_borough) if row.pickup_borough is not None else fares.pickup_borough.isna()]
+        vals = sorted(float(v) for v in sub.fare_amount.dropna())
+        n = len(vals)
+        assert row.trips == len(sub)
+        for qq, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            if n == 0:
+                assert got is None
+                continue
+            lo = sum(1 for v in vals if v < float(got))
+            hi = sum(1 for v in vals if v <= float(got))
+            assert lo - 0.01 * n <= qq * n <= hi + 0.01 * n + 1
