@@ -11,8 +11,10 @@ from starflow.functions.calendar import (
     minute_key,
     minute_key_month,
     month_of_minute_key,
+    period_label,
     quarter_of_month,
     year_of_minute_key,
+    zero_pad,
 )
 from starflow.functions.keys import business_key, concat_null_safe
 from starflow.functions.parsing import (
@@ -33,6 +35,7 @@ __all__ = [
     "minute_key",
     "minute_key_month",
     "month_of_minute_key",
+    "period_label",
     "quarter_of_month",
     "read_field",
     "try_decimal",
@@ -40,4 +43,5 @@ __all__ = [
     "try_int_via_number",
     "try_timestamp",
     "year_of_minute_key",
+    "zero_pad",
 ]

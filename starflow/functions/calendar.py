@@ -77,3 +77,13 @@ def date_parts(ts: str | Column) -> dict[str, Column]:
         "day_of_week": day_of_week(t),
         "is_weekend": is_weekend(t),
     }
+
+
+def zero_pad(value: str | Column, width: int = 2) -> Column:
+    """An integer as text, left-padded with zeros (month 3 becomes ``03``)."""
+    return F.format_string(f"%0{width}d", _col(value))
+
+
+def period_label(year: str | Column, month: str | Column) -> Column:
+    """``yyyy-MM`` of a year and month, the label a monthly trip file carries in its name."""
+    return F.concat(_col(year).cast("string"), F.lit("-"), zero_pad(month, 2))

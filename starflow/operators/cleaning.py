@@ -7,6 +7,8 @@ shuffles; all of it runs inside whole-stage codegen.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +61,58 @@ def first_failed_rule() -> Column:
     return expr
 
 
+def not_null(*cols: str) -> Column:
+    """Every column present."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+
+
+def non_negative(*cols: str) -> Column:
+    """Every column at least 0 (a NULL fails)."""
+    return reduce(lambda a, b: a & b, [F.col(c) >= 0 for c in cols])
+
+
+def chronological(start: str, end: str) -> Column:
+    """``start`` strictly before ``end``."""
+    return F.col(start) < F.col(end)
+
+
+def in_year(ts: str, year: int) -> Column:
+    return F.year(F.col(ts)) == F.lit(year)
+
+
+def equals(**values) -> Column:
+    """A conjunction of equalities between columns and values."""
+    return reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in values.items()])
+
+
+def filter_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.where(not_null(*cols))
+
+
+def filter_non_negative(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.where(non_negative(*cols))
+
+
+def filter_chronological(df: DataFrame, start: str, end: str) -> DataFrame:
+    return df.where(chronological(start, end))
+
+
+def filter_year(df: DataFrame, ts: str, year: int) -> DataFrame:
+    return df.where(in_year(ts, year))
+
+
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    return df.where(equals(**values))
+
+
 def valid_rows_predicate(year: int = DEFAULT_YEAR) -> Column:
-    """The cleaning rules as one predicate over typed columns."""
-    p, d = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    """The cleaning rules as one predicate over typed columns: both times present, pickup
+    before dropoff, pickup in ``year``, distance and total at least 0."""
     return (
-        p.isNotNull()
-        & d.isNotNull()
-        & (F.col("trip_distance") >= 0)
-        & (F.col("total_amount") >= 0)
-        & (p < d)
-        & (F.year(p) == F.lit(year))
+        not_null("pickup_datetime", "dropoff_datetime")
+        & non_negative("trip_distance", "total_amount")
+        & chronological("pickup_datetime", "dropoff_datetime")
+        & in_year("pickup_datetime", year)
     )
 
 

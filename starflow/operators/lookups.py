@@ -1,7 +1,7 @@
 """Resolving trips against the zone, payment-type and rate-code dimensions.
 
 The dimensions are small and bounded (hundreds of rows), so every join here is a
-broadcast hash join behind a row-count check (``session.broadcast_if_bounded``):
+broadcast hash join behind a row-count check (``session.bounded_lookup``):
 the trips never shuffle for a lookup. A trip whose code is NULL or unknown does
 not resolve and is left out of the fact, as in the warehouse's inner joins.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.session import broadcast_if_bounded
+from starflow.session import bounded_lookup
 
 
 @dataclass
@@ -25,12 +25,8 @@ class Lookups:
     rate_codes: DataFrame
 
     def bounded(self) -> "Lookups":
-        """The same lookups, each marked for broadcast after its size is checked."""
-        return Lookups(
-            broadcast_if_bounded(self.zones),
-            broadcast_if_bounded(self.payment_types),
-            broadcast_if_bounded(self.rate_codes),
-        )
+        """The same lookups, each fetched once after its size is checked and broadcast."""
+        return Lookups(bounded_lookup(self.zones), bounded_lookup(self.payment_types), bounded_lookup(self.rate_codes))
 
 
 def _ids(df: DataFrame, id_col: str, as_col: str) -> DataFrame:

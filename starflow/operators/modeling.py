@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,11 +91,13 @@ def bucket_offsets(
         per_bucket[int(r["_bucket"])] = per_bucket.get(int(r["_bucket"]), 0) + int(r["_n"])
         if group:
             groups.add(r[group])
-    offsets, running = [], 0
+    buckets_seen, offsets, running = [], [], 0
     for bucket in sorted(per_bucket):
-        offsets.append((bucket, running))
+        buckets_seen.append(bucket)
+        offsets.append(running)
         running += per_bucket[bucket]
-    frame = df.sparkSession.createDataFrame(offsets, "_bucket int, _offset long")
+    table = pa.table({"_bucket": pa.array(buckets_seen, pa.int32()), "_offset": pa.array(offsets, pa.int64())})
+    frame = df.sparkSession.createDataFrame(table)
     return frame, running, sorted(g for g in groups if g is not None)
 
 

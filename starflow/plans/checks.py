@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from starflow import schemas
 from starflow.functions import business_key, month_of_minute_key, try_timestamp, year_of_minute_key
 from starflow.operators.cleaning import DEFAULT_YEAR
+from starflow.plans import audit
 from starflow.plans.batch import CLEAN_TRIP_ROWS_SQL, clean_batch
 from starflow.plans.loads import BACKFILL_FACT_SQL, BUILD_TRIP_SUMMARY_SQL, full_warehouse
 from starflow.session import broadcast_if_bounded
@@ -89,7 +90,7 @@ def check_required_keys(spark: SparkSession, source_dir: str, year: int = DEFAUL
         ("gold.dim_rate_code", "rate_code_id", wh.read("dim_rate_code")),
         ("gold.fact_trip", "trip_id", wh.read("fact_trip")),
         ("gold.fact_trip", "trip_key", wh.read("fact_trip")),
-        ("control.etl_loads", "load_id", wh.read("etl_load_events")),
+        ("control.etl_loads", "load_id", audit.load_entries(wh.read("etl_load_events"))),
     ]
     return _union_all(
         [

@@ -18,6 +18,7 @@ written to the calendar or the fact.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,14 +167,15 @@ def silver_months(wh: Warehouse) -> tuple[list[int], list[int]]:
 def load_calendar(wh: Warehouse, months: list[int] | None = None) -> None:
     """Add every minute at which a silver trip starts or ends, unless stored.
 
-    ``months`` (``yyyyMM``) bounds the stored partitions the anti-join reads; it must cover
-    every minute of silver. The new rows are appended in the same job: the stored files
-    are listed when the job is planned, so the job never reads what it writes.
+    ``months`` (``yyyyMM``), when given, bounds the stored partitions the anti-join reads
+    and must cover every minute of silver; without it the whole calendar is read, which is
+    cheap because the calendar holds at most one row per minute. The new rows are appended
+    in the same job: the stored files are listed when the job is planned, so the job never
+    reads what it writes.
     """
-    if months is None:
-        months = silver_months(wh)[1]
     minutes = calendar_rows(trip_minutes(wh.read("silver")))
-    stored = wh.read_months("dim_datetime", months).select("datetime_id", MONTH_PARTITION)
+    stored_all = wh.read("dim_datetime", with_partition=True)
+    stored = (stored_all if months is None else wh.read_months("dim_datetime", months)).select("datetime_id", MONTH_PARTITION)
     new = minutes.join(stored, ["datetime_id", MONTH_PARTITION], "left_anti")
     # A month holds at most 44,640 minutes, so each load writes one file per month touched.
     wh.append("dim_datetime", new.repartition(MONTH_PARTITION))
@@ -272,9 +274,14 @@ def load_month(
             if declared:
                 raise LoadError(f"{source_file} has no landed lines but its delivery declares {declared}")
         clean_stage(wh, year)
-        pickup_months, all_months = silver_months(wh)
-        load_calendar(wh, all_months)
-        result = load_fact(wh, lookups, load_id, pickup_months)
+        pickup_months, _ = silver_months(wh)
+        # Calendar and fact both read only silver and write different tables, so they run
+        # as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            calendar_done = pool.submit(load_calendar, wh)
+            fact_done = pool.submit(load_fact, wh, lookups, load_id, pickup_months)
+            calendar_done.result()
+            result = fact_done.result()
         status, rows_loaded, inserted, error = "SUCCESS", result.fact_rows, result.inserted, None
         gained = result.gained_months
     except Exception as exc:  # the log records any failure of the load
@@ -378,9 +385,16 @@ def full_warehouse(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEA
 
 
 def backfill_year(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Backfill a fresh warehouse with every delivered file of the year; one log entry per file."""
-    wh = new_warehouse(spark)
+    """Backfill a fresh warehouse with every delivered file of the year; one log entry per file.
+
+    The warehouse it leaves is the full warehouse later reports of the same source read.
+    """
+    from starflow.session import write_marker
+
+    wh = new_warehouse(spark, "full-warehouse")
     entries = backfill(wh, InputTables(spark, source_dir), year)
+    write_marker(spark, f"{wh.root}/_BUILT")
+    _BUILT[(spark.sparkContext.applicationId, str(source_dir), year)] = wh.root
     return entries_frame(spark, entries)
 
 

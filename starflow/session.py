@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Lookups larger than this many rows are joined without a broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Lookups up to this many rows are fetched once and held as a local relation.
+LOCAL_LOOKUP_ROWS = 100_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -70,3 +72,16 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_lookup(df: DataFrame, max_rows: int = LOCAL_LOOKUP_ROWS) -> DataFrame:
+    """A lookup proven small by a bounded fetch, held as a local relation and broadcast.
+
+    Fetching at most ``max_rows + 1`` rows proves the bound; the rows then travel as one
+    Arrow batch, so every later join reads them without scanning or shuffling the source
+    again. A larger lookup stays distributed and is joined by shuffle.
+    """
+    head = df.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(head).select(*df.columns))

@@ -106,19 +106,27 @@ class TripStream:
         best = keep_first_per_key(clean, "trip_key", SURVIVOR_COLUMNS).withColumn(
             "pickup_month", minute_key_month(minute_key("pickup_datetime"))
         )
-        months = sorted(int(r[0]) for r in best.select("pickup_month").distinct().collect())
-        stored = self.current_survivors(before_batch=batch_id, months=months)
-        old = stored.select("trip_key", F.struct(*SURVIVOR_COLUMNS).alias("_old"), order_struct(SURVIVOR_COLUMNS).alias("_old_order"))
-        cand = best.select("*", order_struct(SURVIVOR_COLUMNS).alias("_new_order")).join(old, "trip_key", "left")
-        winners = cand.where(F.col("_old_order").isNull() | (F.col("_new_order") < F.col("_old_order")))
-        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+        best = best.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write(winners.select("trip_key", *SURVIVOR_COLUMNS, "pickup_month"), "versions", batch_id, ("pickup_month",))
-            plus = winners.select("trip_key", *SURVIVOR_COLUMNS).withColumn("_sign", F.lit(1))
-            minus = winners.where(F.col("_old").isNotNull()).select("trip_key", "_old.*").withColumn("_sign", F.lit(-1))
-            self._write(self._summary_delta(plus.unionByName(minus)), "summary_deltas", batch_id)
+            months = sorted(int(r[0]) for r in best.select("pickup_month").distinct().collect())
+            stored = self.current_survivors(before_batch=batch_id, months=months)
+            old = stored.select(
+                "trip_key", F.struct(*SURVIVOR_COLUMNS).alias("_old"), order_struct(SURVIVOR_COLUMNS).alias("_old_order")
+            )
+            cand = best.select("*", order_struct(SURVIVOR_COLUMNS).alias("_new_order")).join(old, "trip_key", "left")
+            winners = cand.where(F.col("_old_order").isNull() | (F.col("_new_order") < F.col("_old_order")))
+            winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                self._write(
+                    winners.select("trip_key", *SURVIVOR_COLUMNS, "pickup_month"), "versions", batch_id, ("pickup_month",)
+                )
+                plus = winners.select("trip_key", *SURVIVOR_COLUMNS).withColumn("_sign", F.lit(1))
+                minus = winners.where(F.col("_old").isNotNull()).select("trip_key", "_old.*").withColumn("_sign", F.lit(-1))
+                self._write(self._summary_delta(plus.unionByName(minus)), "summary_deltas", batch_id)
+            finally:
+                winners.unpersist()
         finally:
-            winners.unpersist()
+            best.unpersist()
 
     def _summary_delta(self, signed: DataFrame) -> DataFrame:
         """Signed contributions of resolved survivors to each rollup cell: trips, sums, and
@@ -240,13 +248,13 @@ def labelled_cells(trips: DataFrame, lookups: Lookups) -> DataFrame:
 # ------------------------------------------------------------------------------------------------- jobs
 
 
-def land_trip_lines(trip_lines: DataFrame, landing_dir: str) -> None:
-    """Write landed trip lines as one folder of Parquet files per source file, the layout the
-    stream picks up file by file."""
-    trip_lines.write.mode("overwrite").partitionBy("source_file").parquet(landing_dir)
+def land_trip_lines(trip_lines: DataFrame, landing_dir: str, mode: str = "overwrite") -> None:
+    """Write landed trip lines as one Parquet file per source file (in a folder named for it),
+    the layout of a landing area that the stream picks up file by file."""
+    trip_lines.repartition("source_file").write.mode(mode).partitionBy("source_file").parquet(landing_dir)
 
 
-def stream_over_source(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, files_per_batch: int = 2) -> TripStream:
+def stream_over_source(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, files_per_batch: int = 4) -> TripStream:
     """Land every trip line of a source folder and stream it through to the end."""
     from starflow.plans.batch import lookups_from_inputs
     from starflow.session import new_work_dir

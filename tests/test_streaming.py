@@ -24,7 +24,7 @@ def test_stream_with_restart_matches_batch(spark, data_root):
     first, second = files[len(files) // 2 :], files[: len(files) // 2]
     land_trip_lines(tables.trip_records.where(F.col("source_file").isin(*first)), landing)
     TripStream(spark, landing, f"{root}/state", lookups, max_files_per_trigger=3).run_until_caught_up()
-    tables.trip_records.where(F.col("source_file").isin(*second)).write.mode("append").partitionBy("source_file").parquet(landing)
+    land_trip_lines(tables.trip_records.where(F.col("source_file").isin(*second)), landing, mode="append")
     stream = TripStream(spark, landing, f"{root}/state", lookups, max_files_per_trigger=2)
     stream.run_until_caught_up()
 
