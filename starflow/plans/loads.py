@@ -274,11 +274,11 @@ def load_month(
             if declared:
                 raise LoadError(f"{source_file} has no landed lines but its delivery declares {declared}")
         clean_stage(wh, year)
-        pickup_months, _ = silver_months(wh)
+        pickup_months, all_months = silver_months(wh)
         # Calendar and fact both read only silver and write different tables, so they run
         # as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            calendar_done = pool.submit(load_calendar, wh)
+            calendar_done = pool.submit(load_calendar, wh, all_months)
             fact_done = pool.submit(load_fact, wh, lookups, load_id, pickup_months)
             calendar_done.result()
             result = fact_done.result()
