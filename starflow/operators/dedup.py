@@ -2,15 +2,18 @@
 
 The survivor is the smallest row under a fixed order: pickup, dropoff, then the
 remaining typed columns, each ascending with NULL last (text by code point).
-This is expressed as ``min`` of a struct whose fields are (is-NULL flag, value)
-pairs, so it is an ordinary grouped aggregate: rows are reduced within each map
-partition before the shuffle, and a key holding a third of all rows still sends
-only one row per partition across the network.
+It is picked with ``row_number() = 1`` over the key; Spark plans this top-1 as a
+partial group limit before the shuffle and a final one after it, so each map
+partition sends at most one row per key and a key holding a third of all rows
+cannot overload one task.
+
+``order_struct`` gives the same order as a single comparable value, for comparing a
+new survivor with a stored one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.schemas import DEDUP_ORDER, TYPED_TRIP_COLUMNS
@@ -38,8 +41,9 @@ def keep_first_per_key(
     """
     keys = [key] if isinstance(key, str) else list(key)
     tail = [c for c in (carry or []) if c not in order]
-    best = df.groupBy(*keys).agg(F.min(order_struct(order + tail)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + tail])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order + tail])
+    ranked = df.select(*keys, *order, *tail).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def dedup_trips(silver: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -38,14 +38,16 @@ def calendar_rows(minutes: DataFrame) -> DataFrame:
     return out.withColumn("month_key", minute_key_month("datetime_id"))
 
 
-def fact_rows(trips: DataFrame) -> DataFrame:
-    """Fact columns of deduplicated, resolved trips (without ``trip_id``), plus the pickup month.
+def fact_rows(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Fact columns of deduplicated, resolved trips (without ``trip_id``), plus the pickup month
+    and any ``keep`` columns.
 
     Datetime ids are computed as minute keys instead of being looked up: the calendar
     load stores every minute of the batch first, so the lookup could only return the
     same number.
     """
     out = trips.select(
+        *(keep or []),
         "trip_key",
         minute_key("pickup_datetime").alias("pickup_datetime_id"),
         minute_key("dropoff_datetime").alias("dropoff_datetime_id"),

@@ -21,7 +21,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow import schemas
@@ -30,6 +32,7 @@ from starflow.operators.cleaning import DEFAULT_YEAR, clean_trips as clean_rows
 from starflow.operators.dedup import dedup_trips, keep_first_per_key
 from starflow.operators.lookups import Lookups, resolve_codes
 from starflow.operators.modeling import (
+    ID_BUCKETS,
     bucket_offsets,
     calendar_rows,
     number_rows,
@@ -378,7 +381,7 @@ def full_warehouse(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEA
     if root and path_exists(spark, f"{root}/_BUILT"):
         return Warehouse(spark, root)
     wh = new_warehouse(spark, "full-warehouse")
-    backfill(wh, InputTables(spark, source_dir), year)
+    backfill_at_once(wh, InputTables(spark, source_dir), year)
     write_marker(spark, f"{wh.root}/_BUILT")
     _BUILT[key] = wh.root
     return wh
@@ -392,7 +395,7 @@ def backfill_year(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR
     from starflow.session import write_marker
 
     wh = new_warehouse(spark, "full-warehouse")
-    entries = backfill(wh, InputTables(spark, source_dir), year)
+    entries = backfill_at_once(wh, InputTables(spark, source_dir), year)
     write_marker(spark, f"{wh.root}/_BUILT")
     _BUILT[(spark.sparkContext.applicationId, str(source_dir), year)] = wh.root
     return entries_frame(spark, entries)
@@ -596,3 +599,223 @@ GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 RUN_WAREHOUSE_SCRIPT_SQL = BUILD_TRIP_SUMMARY_SQL
+
+
+# ---------------------------------------------------------------------------------------------
+# Backfill in one pass
+# ---------------------------------------------------------------------------------------------
+
+
+def backfill_at_once(
+    wh: Warehouse,
+    tables: InputTables,
+    year: int = DEFAULT_YEAR,
+    months: list[int] | None = None,
+    clock: audit.Clock = audit.wall_clock,
+) -> list[dict]:
+    """The warehouse and log entries of ``backfill``, computed set-wise in a fixed number of jobs.
+
+    Loading files one at a time stores, for each business key, the survivor of the first
+    file in load order whose survivor resolves every lookup (unless the key was stored
+    before), and numbers each load's new trips as one block after the previous maximum.
+    Both are computed here for all files at once: one pass types and deduplicates every
+    file's lines, a top-1 per key over the load position picks the storing file, and
+    per-(load, bucket) counts give every id block. Calendar, stage, silver, log and summary
+    end in the same state as after the file-by-file run.
+    """
+    spark = wh.spark
+    wh.init()
+    load_zone_lookup(wh, tables.zone_lookup)
+    load_code_lookups(wh, tables.payment_types, tables.rate_codes)
+    landing, manifest = tables.trip_records, tables.file_manifest
+    order = load_order(manifest, year, months)
+    first_id = audit.next_load_id(wh)
+    files = sorted({f for _, f in order})
+    first_seq: dict[str, int] = {}
+    for i, (_, f) in enumerate(order):
+        first_seq.setdefault(f, i)
+
+    try:
+        lookups, lookup_error = warehouse_lookups(wh), None
+    except LoadError as exc:
+        lookups, lookup_error = None, str(exc)
+    stats = {
+        r["source_file"]: (int(r["lines"]), int(r["widest"]))
+        for r in widest_field_per_file(file_lines(landing, files)).collect()
+    }
+    latest = F.max(F.struct("arrived_at", "delivery_id", "declared_lines")).alias("d")
+    declared = {
+        r["source_file"]: r["d"]["declared_lines"]
+        for r in manifest.where(F.col("source_file").isin(*files) if files else F.lit(False)).groupBy("source_file").agg(latest).collect()
+    }
+    errors: dict[str, str | None] = {}
+    width_ok: dict[str, bool] = {}
+    for f in files:
+        lines, widest = stats.get(f, (0, 0))
+        width_ok[f] = widest <= schemas.RAW_FIELD_WIDTH
+        if lookup_error:
+            errors[f] = lookup_error
+        elif not width_ok[f]:
+            errors[f] = _width_message(f, widest)
+        elif lines == 0 and declared.get(f):
+            errors[f] = f"{f} has no landed lines but its delivery declares {declared[f]}"
+        else:
+            errors[f] = None
+    ok = [f for f in files if errors[f] is None]
+
+    before = wh.read("fact_trip").agg(F.max("trip_id").alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    inserted_by_seq: dict[int, int] = {}
+    gained_by_seq: dict[int, list[int]] = {}
+    if ok:
+        clean = clean_rows(file_lines(landing, ok), year, keep=["source_file"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            load_calendar_from(wh, clean)
+            inserted_by_seq, gained_by_seq = _store_first_copies(wh, clean, lookups, first_seq, first_id, int(before["top"] or 0))
+        finally:
+            clean.unpersist()
+    _restore_stage_and_silver(wh, landing, order, errors, width_ok, lookup_error, year)
+
+    entries, running = [], int(before["rows"])
+    events = []
+    for i, (month, f) in enumerate(order):
+        load_id = first_id + i
+        opened = clock()
+        error = errors[f]
+        inserted = inserted_by_seq.get(i, 0) if error is None else 0
+        running += inserted
+        status = "SUCCESS" if error is None else "FAILED"
+        rows_loaded = running if error is None else 0
+        closed = clock()
+        events.append((load_id, 1, year, month, "RUNNING", 0, 0, opened, f, None))
+        events.append((load_id, 2, year, month, status, rows_loaded, inserted, closed, f, error))
+        entries.append(
+            {
+                "load_id": load_id, "load_year": year, "load_month": month, "status": status,
+                "rows_loaded": rows_loaded, "rows_inserted": inserted, "load_date": closed,
+                "source_file_name": f, "error_message": error, "gained_months": gained_by_seq.get(i, []),
+            }
+        )
+    if events:
+        wh.append("etl_load_events", spark.createDataFrame(events, schemas.LOAD_EVENTS))
+    build_summary(wh)
+    return entries
+
+
+def widest_field_per_file(lines: DataFrame) -> DataFrame:
+    """Per file: line count and the length of its longest meter field."""
+    longest = F.greatest(*[F.coalesce(F.length(c), F.lit(0)) for c in schemas.RAW_TRIP_FIELDS])
+    return lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.max(longest), F.lit(0)).alias("widest")
+    )
+
+
+def _width_message(label: str, widest: int) -> str:
+    return (
+        f"stage load of {label} aborted: a field is {widest} characters long, "
+        f"more than the {schemas.RAW_FIELD_WIDTH} stage allows"
+    )
+
+
+def load_calendar_from(wh: Warehouse, clean: DataFrame) -> None:
+    """Add the minutes of ``clean`` rows that the calendar lacks."""
+    minutes = calendar_rows(trip_minutes(clean))
+    stored = wh.read("dim_datetime", with_partition=True).select("datetime_id", MONTH_PARTITION)
+    wh.append("dim_datetime", minutes.join(stored, ["datetime_id", MONTH_PARTITION], "left_anti").repartition(MONTH_PARTITION))
+
+
+def _store_first_copies(
+    wh: Warehouse, clean: DataFrame, lookups: Lookups, first_seq: dict[str, int], first_id: int, top: int
+) -> tuple[dict[int, int], dict[int, list[int]]]:
+    """Append, for every key not stored yet, the resolved survivor of the first file in load
+    order that has one; return trips added and pickup months gained per load position."""
+    spark = wh.spark
+    seqs = spark.createDataFrame(
+        pa.table({"source_file": list(first_seq), "_seq": pa.array(list(first_seq.values()), pa.int32())})
+    )
+    per_file = keep_first_per_key(clean, ["source_file", "trip_key"], schemas.DEDUP_ORDER)
+    resolved = fact_rows(resolve_codes(per_file, lookups), keep=["source_file"]).join(F.broadcast(seqs), "source_file")
+    first = keep_first_per_key(resolved, "trip_key", ["_seq"], carry=[c for c in resolved.columns if c not in ("trip_key", "_seq")])
+    months = _months(first, FACT_PARTITION)
+    stored = wh.read_months("fact_trip", months).select("trip_key", FACT_PARTITION)
+    new = first.join(stored, ["trip_key", FACT_PARTITION], "left_anti").drop("source_file")
+    path = new_work_dir(spark, "backfill-new")
+    new.write.parquet(path)
+    staged = spark.read.schema(new.schema).parquet(path)
+    counts = (
+        staged.withColumn("_bucket", F.pmod(F.xxhash64("trip_key"), F.lit(ID_BUCKETS)).cast("int"))
+        .groupBy("_seq", "_bucket", FACT_PARTITION)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .collect()
+    )
+    per_cell: dict[tuple[int, int], int] = {}
+    inserted: dict[int, int] = {}
+    gained: dict[int, set] = {}
+    for r in counts:
+        per_cell[(r["_seq"], r["_bucket"])] = per_cell.get((r["_seq"], r["_bucket"]), 0) + r["_n"]
+        inserted[r["_seq"]] = inserted.get(r["_seq"], 0) + r["_n"]
+        gained.setdefault(r["_seq"], set()).add(r[FACT_PARTITION])
+    cells_seq, cells_bucket, cells_offset, base = [], [], [], top
+    for seq in sorted(inserted):
+        within = 0
+        for bucket in sorted(b for s, b in per_cell if s == seq):
+            cells_seq.append(seq)
+            cells_bucket.append(bucket)
+            cells_offset.append(base + within)
+            within += per_cell[(seq, bucket)]
+        base += inserted[seq]
+    if inserted:
+        offsets = spark.createDataFrame(
+            pa.table(
+                {
+                    "_seq": pa.array(cells_seq, pa.int32()),
+                    "_bucket": pa.array(cells_bucket, pa.int32()),
+                    "_offset": pa.array(cells_offset, pa.int64()),
+                }
+            )
+        )
+        bucketed = staged.withColumn("_bucket", F.pmod(F.xxhash64("trip_key"), F.lit(ID_BUCKETS)).cast("int"))
+        numbered = bucketed.withColumn(
+            "_rn", F.row_number().over(Window.partitionBy("_seq", "_bucket").orderBy("trip_key"))
+        ).join(F.broadcast(offsets), ["_seq", "_bucket"])
+        numbered = numbered.withColumn("trip_id", (F.col("_offset") + F.col("_rn")).cast("long")).withColumn(
+            "load_id", (F.lit(first_id) + F.col("_seq")).cast("long")
+        )
+        total = sum(inserted.values())
+        spread = max(1, total // ROWS_PER_FILE)
+        shaped = numbered.repartition(
+            max(1, len({m for g in gained.values() for m in g})) * spread,
+            FACT_PARTITION,
+            F.pmod(F.xxhash64("trip_key"), F.lit(spread)),
+        )
+        wh.append("fact_trip", shaped)
+    delete_own_path(spark, path)
+    return inserted, {k: sorted(v) for k, v in gained.items()}
+
+
+def _restore_stage_and_silver(
+    wh: Warehouse,
+    landing: DataFrame,
+    order: list[tuple[int, str]],
+    errors: dict[str, str | None],
+    width_ok: dict[str, bool],
+    lookup_error: str | None,
+    year: int,
+) -> None:
+    """Leave stage and silver as the last load of a file-by-file run would: stage holds the last
+    file that passed the width check (empty after a too-wide file), silver the last file loaded."""
+    stage_file, stage_empty, silver_file = None, False, None
+    for _, f in order:
+        if lookup_error:
+            continue
+        if not width_ok[f]:
+            stage_file, stage_empty = None, True
+            continue
+        stage_file, stage_empty = f, False
+        if errors[f] is None:
+            silver_file = f
+    if stage_empty:
+        wh.overwrite("stage", wh.spark.createDataFrame([], schemas.STAGE_TRIPS))
+    elif stage_file is not None:
+        wh.overwrite("stage", file_lines(landing, [stage_file]).select(*schemas.RAW_TRIP_FIELDS))
+    if silver_file is not None:
+        wh.overwrite("silver", clean_rows(file_lines(landing, [silver_file]).select(*schemas.RAW_TRIP_FIELDS), year))
