@@ -669,8 +669,16 @@ def backfill_at_once(
     if ok:
         clean = clean_rows(file_lines(landing, ok), year, keep=["source_file"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            load_calendar_from(wh, clean)
-            inserted_by_seq, gained_by_seq = _store_first_copies(wh, clean, lookups, first_seq, first_id, int(before["top"] or 0))
+            # Listing the pickup months materializes the cached rows; calendar and fact then
+            # read them as two concurrent jobs.
+            months = _months(clean.select(minute_key_month(minute_key("pickup_datetime")).alias("m")), "m")
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                calendar_done = pool.submit(load_calendar_from, wh, clean)
+                fact_done = pool.submit(
+                    _store_first_copies, wh, clean, lookups, first_seq, first_id, int(before["top"] or 0), months
+                )
+                calendar_done.result()
+                inserted_by_seq, gained_by_seq = fact_done.result()
         finally:
             clean.unpersist()
     _restore_stage_and_silver(wh, landing, order, errors, width_ok, lookup_error, year)
@@ -724,7 +732,13 @@ def load_calendar_from(wh: Warehouse, clean: DataFrame) -> None:
 
 
 def _store_first_copies(
-    wh: Warehouse, clean: DataFrame, lookups: Lookups, first_seq: dict[str, int], first_id: int, top: int
+    wh: Warehouse,
+    clean: DataFrame,
+    lookups: Lookups,
+    first_seq: dict[str, int],
+    first_id: int,
+    top: int,
+    months: list[int],
 ) -> tuple[dict[int, int], dict[int, list[int]]]:
     """Append, for every key not stored yet, the resolved survivor of the first file in load
     order that has one; return trips added and pickup months gained per load position."""
@@ -735,7 +749,6 @@ def _store_first_copies(
     per_file = keep_first_per_key(clean, ["source_file", "trip_key"], schemas.DEDUP_ORDER)
     resolved = fact_rows(resolve_codes(per_file, lookups), keep=["source_file"]).join(F.broadcast(seqs), "source_file")
     first = keep_first_per_key(resolved, "trip_key", ["_seq"], carry=[c for c in resolved.columns if c not in ("trip_key", "_seq")])
-    months = _months(first, FACT_PARTITION)
     stored = wh.read_months("fact_trip", months).select("trip_key", FACT_PARTITION)
     new = first.join(stored, ["trip_key", FACT_PARTITION], "left_anti").drop("source_file")
     path = new_work_dir(spark, "backfill-new")
