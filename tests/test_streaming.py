@@ -34,8 +34,8 @@ def test_stream_with_restart_matches_batch(spark, data_root):
     quarantined = stream.quarantine().toPandas()
     assert frame_diff(quarantined, con.execute(batch.REJECTED_TRIP_ROWS_SQL).df()) is None
     fact = stream.fact()
-    assert fact.count() == batch.batch_fact(tables).count()
-    assert fact.select("trip_key").distinct().count() == fact.count()
+    expected_fact = batch.batch_fact(tables).select(*fact.columns)
+    assert frame_diff(fact.toPandas(), expected_fact.toPandas()) is None
     progress = {r["source_file"]: r for r in stream.progress().collect()}
     raw = {r[0]: r[1] for r in tables.trip_records.groupBy("source_file").count().collect()}
     assert {k: v["received_rows"] for k, v in progress.items()} == raw

@@ -151,3 +151,44 @@ def test_surrogate_ids_do_not_depend_on_partitioning(spark):
     b = {r[0]: r[1] for r in assign_surrogate_ids(keys.repartition(17), "trip_key", "trip_id", 100).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(101, 5101))
+
+
+def test_resume_reloads_exactly_the_unfinished_files(spark, data_root):
+    from conftest import duck_with_tables
+
+    from starflow.plans import restart
+
+    source = str(data_root / "sf0.001")
+    got = restart.resume_unfinished_loads(spark, source).toPandas()
+    expected = duck_with_tables(source).execute(
+        f"""
+        WITH st AS ({audit.LATEST_LOAD_STATUS_SQL}),
+        latest AS (
+          SELECT source_file_name, status FROM (
+            SELECT *, row_number() OVER (PARTITION BY source_file_name ORDER BY started_at DESC NULLS LAST, load_id DESC) AS rn
+            FROM st) x WHERE rn = 1
+        )
+        SELECT m.source_file, l.status AS previous_status
+        FROM (SELECT source_file FROM file_manifest WHERE load_year = 2025 GROUP BY source_file) m
+        LEFT JOIN latest l ON l.source_file_name = m.source_file
+        WHERE l.status IS NULL OR l.status <> 'SUCCESS'
+        """
+    ).df()
+    assert sorted(zip(got.source_file_name, got.previous_status.fillna("-"))) == sorted(
+        zip(expected.source_file, expected.previous_status.fillna("-"))
+    )
+    statuses = dict(zip(got.source_file_name, got.status))
+    declared_missing = {"trips_2025-11_p000_late.csv"}
+    for f, st in statuses.items():
+        assert st == ("FAILED" if f in declared_missing else "SUCCESS"), (f, st)
+
+
+def test_monthly_load_of_each_file(spark, data_root):
+    entries = loads.load_month_each_file(spark, str(data_root / "sf0.001")).toPandas()
+    by_file = {r.source_file_name: r for r in entries.itertuples()}
+    assert by_file["trips_2025-08_p000.csv"].status == "FAILED"
+    assert by_file["trips_2025-11_p000_late.csv"].status == "FAILED"
+    assert (by_file["trips_2025-07_p000_supplement.csv"].status, by_file["trips_2025-07_p000_supplement.csv"].rows_inserted) == ("SUCCESS", 0)
+    ok = entries[entries.status == "SUCCESS"].sort_values("load_id")
+    assert list(ok.rows_loaded) == list(ok.rows_inserted.cumsum())
+    assert list(entries.load_id) == sorted(entries.load_id) and entries.load_id.is_unique
