@@ -35,7 +35,7 @@ from starflow.session import new_work_dir
 from starflow.sources.tables import InputTables
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL shared by the statements below: reading raw text, the rules, the survivor.
+# SQL shared by the statements below: reading raw text, the rules, the survivor.
 # ---------------------------------------------------------------------------------------------
 
 TYPED_TRIP_LINES_SQL = r"""

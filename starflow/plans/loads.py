@@ -502,7 +502,7 @@ def assign_trip_ids(spark: SparkSession, source_dir: str, year: int = DEFAULT_YE
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the input tables registered as views under their names)
+# Defining SQL (DuckDB, over the input tables registered as views under their names)
 # ---------------------------------------------------------------------------------------------
 
 CLEAN_TRIPS_SQL = f"""

@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_matches_defining_sql(spark, data_root, folder, name, job, sql):
     source = str(data_root / folder)
     got = job(spark, source).toPandas()
     expected = duck_with_tables(source).execute(sql).df()

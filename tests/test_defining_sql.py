@@ -48,7 +48,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, job, sql):
+def test_matches_defining_sql(spark, data_root, job, sql):
     source = str(data_root / "sf0.001")
     got = job(spark, source).toPandas()
     expected = duck_with_tables(source).execute(sql).df()
