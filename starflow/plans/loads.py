@@ -353,8 +353,12 @@ def run_script(wh: Warehouse, tables: InputTables, source_file: str, year: int =
     load_zone_lookup(wh, tables.zone_lookup)
     load_code_lookups(wh, tables.payment_types, tables.rate_codes)
     lookups = warehouse_lookups(wh)
-    load_calendar(wh)
-    load_fact(wh, lookups)
+    pickup_months, all_months = silver_months(wh)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        calendar_done = pool.submit(load_calendar, wh, all_months)
+        fact_done = pool.submit(load_fact, wh, lookups, None, pickup_months)
+        calendar_done.result()
+        fact_done.result()
     return build_summary(wh)
 
 
