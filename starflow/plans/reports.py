@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starflow.functions import minute_key_month, month_of_minute_key, quarter_of_month, year_of_minute_key
+from starflow.functions import month_of_minute_key, quarter_of_month, year_of_minute_key
 from starflow.operators.cleaning import DEFAULT_YEAR
 from starflow.plans.loads import BACKFILL_FACT_SQL, BUILD_TRIP_SUMMARY_SQL, full_warehouse, warehouse_lookups
 from starflow.sources.warehouse import Warehouse
