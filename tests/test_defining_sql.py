@@ -100,3 +100,17 @@ def test_approximations_hold_their_bounds(spark, data_root):
             lo = sum(1 for v in vals if v < float(got))
             hi = sum(1 for v in vals if v <= float(got))
             assert lo - 0.01 * n <= qq * n <= hi + 0.01 * n + 1
+
+
+def test_dashboard_findings_agree_with_the_reports(spark, data_root):
+    source = str(data_root / "sf0.001")
+    findings = {(r["finding"], r["subject"]): r for r in reports.dashboard_findings(spark, source).collect()}
+    activity = reports.borough_activity(spark, source).toPandas()
+    for role in ("pickup", "dropoff"):
+        top = activity[activity.role == role].sort_values(["trips", "borough"], ascending=[False, True]).iloc[0]
+        row = findings[(f"dominant_{role}_borough", top.borough)]
+        assert abs(row["value"] - top.share) < 1e-12 and row["detail"]
+    mix = reports.payment_mix(spark, source).toPandas().sort_values("trips", ascending=False).iloc[0]
+    assert ("main_payment_type", mix.payment_type) in findings
+    boroughs = set(reports.borough_distance_and_tips(spark, source).toPandas().pickup_borough)
+    assert {s for f, s in findings if f == "tip_share"} == boroughs
