@@ -344,14 +344,31 @@ def backfill(
 
 
 def run_script(wh: Warehouse, tables: InputTables, source_file: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The one-file script without logging for one landed file of a source folder."""
+    lines = file_lines(tables.trip_records, [source_file])
+    return run_script_on(wh, lines, tables.zone_lookup, tables.payment_types, tables.rate_codes, source_file, year)
+
+
+def run_script_on(
+    wh: Warehouse,
+    lines: DataFrame,
+    zones: DataFrame,
+    payment_types: DataFrame,
+    rate_codes: DataFrame,
+    label: str = "trip file",
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
     """The one-file script without logging: stage, clean, zones, calendar, fact, summary.
-    An error stops the run and is raised."""
+
+    ``lines`` are one file's landed lines, for example ``sources.csv_raw_scan`` of a
+    delivered CSV file; the lookups may come from CSV too (``sources.csv_lookup_scan``).
+    An error stops the run and is raised.
+    """
     wh.init()
-    lines = file_lines(tables.trip_records, [source_file])
-    stage_lines(wh, lines, source_file)
+    stage_lines(wh, lines, label)
     clean_stage(wh, year)
-    load_zone_lookup(wh, tables.zone_lookup)
-    load_code_lookups(wh, tables.payment_types, tables.rate_codes)
+    load_zone_lookup(wh, zones)
+    load_code_lookups(wh, payment_types, rate_codes)
     lookups = warehouse_lookups(wh)
     pickup_months, all_months = silver_months(wh)
     with ThreadPoolExecutor(max_workers=2) as pool:

@@ -50,12 +50,16 @@ def csv_lookup_scan(spark: SparkSession, path: str | list[str], schema: T.Struct
 
 
 def write_trip_csv(df: DataFrame, path: str) -> None:
-    """Write landed trip lines back out as one headed CSV folder (used for round trips)."""
+    """Write landed trip lines back out as one headed CSV folder (used for round trips).
+
+    Spaces are kept, NULL is written as an empty field and empty text as a quoted empty
+    field, so reading the folder back gives the same text.
+    """
     (
         df.select(*schemas.RAW_TRIP_FIELDS)
         .write.mode("overwrite")
         .option("header", True)
-        .option("emptyValue", "")
-        .option("nullValue", None)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

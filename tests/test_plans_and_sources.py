@@ -59,8 +59,8 @@ def test_csv_round_trip_keeps_text_exactly(spark, data_root):
     write_trip_csv(lines, folder)
     back = csv_raw_scan(spark, folder)
     assert back.columns == ["source_file", "line_number", *schemas.RAW_TRIP_FIELDS]
-    a = lines.select(*schemas.RAW_TRIP_FIELDS).fillna("").exceptAll(back.select(*schemas.RAW_TRIP_FIELDS).fillna(""))
-    b = back.select(*schemas.RAW_TRIP_FIELDS).fillna("").exceptAll(lines.select(*schemas.RAW_TRIP_FIELDS).fillna(""))
+    a = lines.select(*schemas.RAW_TRIP_FIELDS).exceptAll(back.select(*schemas.RAW_TRIP_FIELDS))
+    b = back.select(*schemas.RAW_TRIP_FIELDS).exceptAll(lines.select(*schemas.RAW_TRIP_FIELDS))
     assert a.count() == 0 and b.count() == 0
 
 
@@ -79,3 +79,34 @@ def test_zone_file_with_crlf_and_quoted_comma(spark, tmp_path):
     path.write_bytes(b'LocationID,Borough,Zone,service_zone\r\n1,North," Dock, East ",Core\r\n2,South,S1,Outer\r\n')
     rows = {r[0]: r for r in csv_lookup_scan(spark, str(path), schemas.ZONE_LOOKUP).collect()}
     assert rows[1]["zone"] == " Dock, East " and rows[2]["service_zone"] == "Outer"
+
+
+def test_script_runs_from_delivered_csv_files(spark, data_root):
+    from frames import frame_diff
+
+    from starflow.plans import loads
+    from starflow.sources.warehouse import Warehouse
+
+    tables = InputTables(spark, str(data_root / "sf0.001"))
+    name = "trips_2025-05_p000.csv"
+    folder = new_work_dir(spark, "csv-delivery")
+    write_trip_csv(tables.trip_records.where(F.col("source_file") == name), f"{folder}/trips")
+    (
+        tables.zone_lookup.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{folder}/zones")
+    )
+    from_csv = Warehouse(spark, new_work_dir(spark, "from-csv"))
+    got = loads.run_script_on(
+        from_csv,
+        csv_raw_scan(spark, f"{folder}/trips"),
+        csv_lookup_scan(spark, f"{folder}/zones", schemas.ZONE_LOOKUP),
+        tables.payment_types,
+        tables.rate_codes,
+        name,
+    ).toPandas()
+    from_tables = Warehouse(spark, new_work_dir(spark, "from-tables"))
+    want = loads.run_script(from_tables, tables, name).toPandas()
+    assert len(want) > 0
+    assert frame_diff(got, want) is None
