@@ -192,3 +192,13 @@ def test_monthly_load_of_each_file(spark, data_root):
     ok = entries[entries.status == "SUCCESS"].sort_values("load_id")
     assert list(ok.rows_loaded) == list(ok.rows_inserted.cumsum())
     assert list(entries.load_id) == sorted(entries.load_id) and entries.load_id.is_unique
+
+
+def test_reset_empties_every_table(golden):
+    from starflow.sources.warehouse import TABLES
+
+    wh, landing, manifest = golden
+    loads.load_month(wh, landing, manifest, 2025, 1, "a.csv")
+    assert wh.read("fact_trip").count() > 0
+    wh.init(reset=True)
+    assert {t: wh.read(t).count() for t in TABLES} == {t: 0 for t in TABLES}
