@@ -80,7 +80,8 @@ def reply_examples(turns: DataFrame) -> DataFrame:
     other by role and text. A task reads its conversations turn by turn and holds one
     conversation's text at a time. The examples of a conversation stay together, in order.
     """
-    ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+    ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions(*order)
     return ordered.select("conv_id", "role", "text").mapInArrow(_examples, EXAMPLES)
 
 
