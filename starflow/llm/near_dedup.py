@@ -7,9 +7,11 @@ cell; a text keeps the points whose cell its count reaches, and each slot keeps
 Two texts then agree in a slot with a probability equal to their weighted Jaccard similarity.
 
 Equal texts are merged first. Bands of slots bring similar texts into shared buckets, and
-their exact multiset overlap is checked. Within a bucket, texts are compared with one hub
-each time; only texts that are still in different classes are compared further, so a large
-group of copies never becomes all its pairs and no link between classes is lost.
+their exact multiset overlap is checked. Each text first meets one hub, the text that most
+others share buckets with. Only texts of a bucket that are then still in different classes
+are compared with each other, and of those not the ones whose distances from the same hub
+differ too much for them to be alike (the distance is a metric), nor those whose signatures
+are clearly too different. So a large group of copies doesn't become all its pairs.
 """
 
 from __future__ import annotations
@@ -28,12 +30,17 @@ from starflow.llm.hashing import mix, shingles
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8, at least one of 20 bands of 5 slots agrees with probability 0.9996.
-BANDS, SLOTS_PER_BAND = 20, 5
-HUB_ROUNDS = 2
+# At least one of 32 bands of 8 slots agrees with probability 0.997 at a similarity of 0.8, 0.12 at 0.5.
+BANDS, SLOTS_PER_BAND = 32, 8
+# Bags of shingles up to this size in total are sent to all executors; larger ones are shuffled.
+BROADCAST_BYTES = 48_000_000
+BITS = BANDS * SLOTS_PER_BAND
+# One bit of every slot is kept. Pairs are not compared if these agree so many standard deviations
+# less often than at the least similarity, which costs one link in 30,000.
+SURE_DEVIATIONS = 4.0
 
 
-def bag_signature(words: np.ndarray, slots: int = BANDS * SLOTS_PER_BAND) -> np.ndarray:
+def bag_signature(words: np.ndarray, slots: int = BITS) -> np.ndarray:
     """The earliest point of each slot, for the bag of a text's shingles; empty for an empty text."""
     elements, counts = np.unique(shingles(words, SHINGLE_WORDS), return_counts=True)
     if not len(elements):
@@ -77,15 +84,16 @@ def _add_points(first: np.ndarray, elements: np.ndarray, counts: np.ndarray, bel
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def band_keys(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """One key per band of a text's signature; none for an empty text."""
+    """One key per band of a text's signature, then a bit per slot in longs; none for an empty text."""
     for batch in words:
         keys = []
         for w in batch:
             s = bag_signature(w).view(np.uint64).reshape(-1, SLOTS_PER_BAND)
+            bits = np.packbits(mix(s).ravel() & np.uint64(1) == 1).view(np.int64)
             h = np.arange(len(s), dtype=np.uint64)
             for slot in s.T:
                 h = mix(h + slot)
-            keys.append(h.view(np.int64))
+            keys.append(np.append(h.view(np.int64), bits))
         yield pd.Series(keys)
 
 
@@ -102,13 +110,13 @@ def bag_units(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(units)
 
 
-def similar_pairs(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose bags overlap enough: shared units over all units."""
+def with_similarity(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the share of units that both bags hold as ``alike``."""
     rows = pairs.join(units.select(F.col("rep").alias("a"), F.col("units").alias("ua")), "a").join(
         units.select(F.col("rep").alias("b"), F.col("units").alias("ub")), "b"
     )
     shared = F.size(F.array_intersect("ua", "ub"))
-    return rows.where(shared >= similarity * (F.size("ua") + F.size("ub") - shared) - 1e-9).select("a", "b")
+    return rows.select("a", "b", (shared / (F.size("ua") + F.size("ub") - shared)).alias("alike"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -127,7 +135,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"))
     buckets = (
         signed.join(texts.select("rep"), F.col("doc_id") == F.col("rep"), "left_semi")
-        .select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket"))
+        .select(F.col("doc_id").alias("rep"), F.explode(F.slice("bands", 1, BANDS)).alias("bucket"))
     )
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialized(buckets.join(shared, "bucket"))
@@ -137,28 +145,32 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             F.col("doc_id").alias("rep"), bag_units(words).alias("units")
         )
     )
-    links, classes = None, members.select("bucket", "rep", F.col("rep").alias("class"))
-    for turn in range(HUB_ROUNDS + 1):
-        if turn < HUB_ROUNDS:
-            # The first time all buckets prefer the same hubs, later each its own.
-            rank = F.xxhash64("rep") if turn == 0 else F.xxhash64("rep", "bucket")
-            other = classes.groupBy("bucket").agg(F.min_by(F.struct("rep", "class"), rank).alias("hub"))
-            met = classes.join(other, "bucket").where(F.col("class") != F.col("hub.class"))
-            pairs = met.select(F.col("rep").alias("a"), F.col("hub.rep").alias("b"))
-        else:
-            right = classes.select("bucket", F.col("rep").alias("b"), F.col("class").alias("other"))
-            pairs = classes.join(right, "bucket").where(F.col("class") < F.col("other")).select(F.col("rep").alias("a"), "b")
-        found = similar_pairs(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), units, similarity)
-        links = materialized(found if links is None else links.union(found))
-        joined = connected_components(links)
-        if turn < HUB_ROUNDS:
-            now = members.join(joined, F.col("rep") == F.col("node"), "left").select(
-                "bucket", "rep", F.coalesce("component", "rep").alias("class")
-            )
-            mixed = now.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-            classes = materialized(now.join(mixed.select("bucket"), "bucket", "left_semi"))
-            if classes.isEmpty():
-                break
+    if 8 * (units.agg(F.sum(F.size("units"))).first()[0] or 0) <= BROADCAST_BYTES:
+        units = F.broadcast(units)
+    least = similarity - 1e-9
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    central = members.join(sizes, "bucket").groupBy("rep").agg(F.sum("n").alias("met"))
+    ranked = members.join(central, "rep").select("bucket", "rep", F.struct("met", "rep").alias("rank"))
+    hubs = ranked.groupBy("bucket").agg(F.max("rank").alias("hub"))
+    meeting = ranked.join(hubs, "bucket").groupBy(F.col("rep").alias("a")).agg(F.max("hub")["rep"].alias("b"))
+    met = materialized(with_similarity(meeting, units))
+    links = met.where(F.col("alike") >= least).select("a", "b")
+    joined = connected_components(links)
+
+    known = members.join(met, F.col("rep") == F.col("a")).join(joined, F.col("rep") == F.col("node"), "left")
+    known = known.join(signed.select("doc_id", F.slice("bands", BANDS + 1, BITS // 64).alias("bits")), F.col("rep") == F.col("doc_id"))
+    placed = known.select("bucket", "rep", F.coalesce("component", "rep").alias("class"), F.col("b").alias("hub"), "alike", "bits")
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    open_ = materialized(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
+    x, y = open_.alias("x"), open_.alias("y")
+    too_far = (F.col("x.hub") == F.col("y.hub")) & (F.abs(F.col("x.alike") - F.col("y.alike")) > 1 - least)
+    differ = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BITS // 64)), F.lit(0))
+    expected = (1 - similarity) / 2
+    too_far |= differ > BITS * expected + SURE_DEVIATIONS * (BITS * expected * (1 - expected)) ** 0.5
+    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & ~too_far)
+    pairs = rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
+    more = with_similarity(pairs, units).where(F.col("alike") >= least).select("a", "b")
+    joined = connected_components(links.union(more))
     return (
         signed.select("doc_id", "k1", "k2").join(texts, ["k1", "k2"])
         .join(joined, F.col("rep") == F.col("node"), "left")
