@@ -117,22 +117,29 @@ def rate(p: Column, steps: list[np.ndarray]) -> Column:
 def with_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """``docs`` (doc_id, text, ...) with tokens, memberships (domain to probability) and rate.
 
-    Columns of ``docs`` under these names are replaced. NULL and empty texts have no tokens
+    Columns of ``docs`` under these names, or named p, are replaced. NULL and empty texts have no tokens
     and get the rate of an average document.
     """
     domains = sorted(targets)
     model = fit_domains(docs, labelled, domains)
-    parts = docs.select("text").select(word_buckets(F.col("text")).alias("w")).select(F.size("w").alias("tokens"), model.memberships(F.col("w")).alias("p"))
-    steps = fit_rates(materialized(parts), [targets[d] for d in domains])
-    own = [c for c in docs.columns if c not in ("tokens", "memberships", "rate")]
-    names = F.array(*[F.lit(d) for d in domains])
-    return (
-        docs.select(*own, word_buckets(F.col("text")).alias("memberships"))
-        .select(*own, F.size("memberships").alias("tokens"), model.memberships(F.col("memberships")).alias("memberships"))
-        .select(*own, "tokens", F.map_from_arrays(names, "memberships").alias("memberships"), rate(F.col("memberships"), steps).alias("rate"))
+    own = [c for c in docs.columns if c not in ("tokens", "memberships", "rate", "p")]
+    steps = fit_rates(materialized(with_memberships(docs.select("text"), model).drop("text")), [targets[d] for d in domains])
+    return with_memberships(docs.select(*own), model).select(
+        *own, "tokens", named(domains, F.col("p")).alias("memberships"), rate(F.col("p"), steps).alias("rate")
     )
 
 
+def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
+    """``docs`` with the number of words as ``tokens`` and the domain probabilities as ``p``."""
+    own = docs.columns
+    words = docs.select(*own, word_buckets(F.col("text")).alias("p"))
+    return words.select(*own, F.size("p").alias("tokens"), model.memberships(F.col("p")).alias("p"))
+
+
+def named(domains: list[str], p: Column) -> Column:
+    return F.map_from_arrays(F.array(*[F.lit(d) for d in domains]), p)
+
+
 def reviewed_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled table: reviewed documents (those in ``labels``) with their language as domain."""
     ids = labels.select(F.col("doc_id").alias("reviewed_id")).distinct()
@@ -141,7 +148,14 @@ def reviewed_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rate at which to read each document so that languages reach their target shares of tokens."""
+    """The rate at which to read each document so that languages reach their target shares of tokens.
+
+    Columns: doc_id, tokens, memberships (language to probability), rate.
+    """
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
-    labelled = reviewed_languages(docs, read_table(spark, source_dir, "labels"))
-    return with_rates(docs, labelled, LANGUAGE_TARGETS).drop("text", "lang")
+    domains = sorted(LANGUAGE_TARGETS)
+    model = fit_domains(docs, reviewed_languages(docs, read_table(spark, source_dir, "labels")), domains)
+    # Without the texts the table is small, so memberships are computed once and kept.
+    parts = materialized(with_memberships(docs.select("doc_id", "text"), model).drop("text"))
+    steps = fit_rates(parts, [LANGUAGE_TARGETS[d] for d in domains])
+    return parts.select("doc_id", "tokens", named(domains, F.col("p")).alias("memberships"), rate(F.col("p"), steps).alias("rate"))
