@@ -87,3 +87,12 @@ def zero_pad(value: str | Column, width: int = 2) -> Column:
 def period_label(year: str | Column, month: str | Column) -> Column:
     """``yyyy-MM`` of a year and month, the label a monthly trip file carries in its name."""
     return F.concat(_col(year).cast("string"), F.lit("-"), zero_pad(month, 2))
+
+
+def wall_seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock time to another, each day having 86,400 whatever the clocks do."""
+
+    def of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    return F.date_diff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400 + of_day(end) - of_day(start)

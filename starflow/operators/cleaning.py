@@ -85,26 +85,6 @@ def equals(**values) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in values.items()])
 
 
-def filter_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.where(not_null(*cols))
-
-
-def filter_non_negative(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.where(non_negative(*cols))
-
-
-def filter_chronological(df: DataFrame, start: str, end: str) -> DataFrame:
-    return df.where(chronological(start, end))
-
-
-def filter_year(df: DataFrame, ts: str, year: int) -> DataFrame:
-    return df.where(in_year(ts, year))
-
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    return df.where(equals(**values))
-
-
 def valid_rows_predicate(year: int = DEFAULT_YEAR) -> Column:
     """The cleaning rules as one predicate over typed columns: both times present, pickup
     before dropoff, pickup in ``year``, distance and total at least 0."""

@@ -115,27 +115,6 @@ def number_rows(df: DataFrame, key: str, id_col: str, start_after: int, offsets:
     )
 
 
-def assign_surrogate_ids(new_rows: DataFrame, key: str, id_col: str, start_after: int, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Give rows with distinct ``key`` values the ids ``start_after + 1`` to ``start_after + n``.
-
-    Rows are spread over a fixed number of hash buckets of the key; each bucket is
-    numbered by key in its own task, and a bucket's offset is the count of rows in
-    lower buckets. Only the per-bucket counts (at most ``buckets`` rows) meet in one
-    place, so there is no global sort, and the ids depend only on the set of keys,
-    never on partitioning or input order.
-    """
-    with_bucket = _with_bucket(new_rows, key, buckets)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return number_rows(new_rows, key, id_col, start_after, offsets, buckets)
-
-
 def summarize_fact(fact: DataFrame, lookups: Lookups) -> DataFrame:
     """Trips, revenue, tips and distance by pickup year, quarter and month, both boroughs
     and payment name, over the given fact rows.

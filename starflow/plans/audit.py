@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow import schemas
+from starflow.functions.calendar import wall_seconds_between
 from starflow.sources.tables import InputTables
 from starflow.sources.warehouse import Warehouse
 
@@ -179,7 +180,7 @@ def load_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     st = latest_state(InputTables(spark, source_dir).load_events)
     outcome = F.when(F.col("status") == "RUNNING", F.lit("CRASHED")).otherwise(F.col("status"))
     o = st.withColumn("outcome", outcome)
-    busy = F.when(F.col("ended_at").isNotNull(), F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at")))
+    busy = F.when(F.col("ended_at").isNotNull(), wall_seconds_between(F.col("started_at"), F.col("ended_at")))
     last = F.max(F.struct(F.col("started_at").isNotNull().alias("h"), "started_at", "load_id", "outcome"))
     agg = o.groupBy("source_file_name").agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),

@@ -120,8 +120,10 @@ def check_fact_foreign_keys(spark: SparkSession, source_dir: str, year: int = DE
         ids = dim.select(F.col(dim_id).alias(col)).distinct()
         if dim_id != "datetime_id":
             ids = broadcast_if_bounded(ids)
-        orphans = fact.select(col).where(F.col(col).isNotNull()).join(ids, col, "left_anti")
-        out.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(F.lit(col).alias("reference"), "orphan_rows"))
+        # Rows are counted per id first, so a busy id is one row of the join.
+        used = fact.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = used.join(ids, col, "left_anti")
+        out.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows")).select(F.lit(col).alias("reference"), "orphan_rows"))
     return _union_all(out)
 
 
@@ -157,11 +159,9 @@ FROM rate_codes WHERE length(rate_code_name) > 100
 
 def _too_long(df: DataFrame, table: str, ref: Column, columns: dict[str, Column], width_of) -> DataFrame:
     """Unpivot the text columns into (column, value) pairs and keep values over their width."""
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(name).alias("column_name"), value.alias("value")) for name, value in columns.items()])
-    )
-    long = df.select(ref.alias("row_ref"), pairs.alias("p")).select("row_ref", "p.column_name", F.length("p.value").alias("length"))
-    return long.where(F.col("length") > width_of(F.col("column_name"))).select(
+    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), F.length(value).alias("length")) for name, value in columns.items()])
+    long = F.filter(pairs, lambda p: p["length"] > width_of(p["column_name"]))
+    return df.select(ref.alias("row_ref"), F.inline(long)).select(
         F.lit(table).alias("table_name"), "column_name", "row_ref", F.col("length").cast("int")
     )
 
@@ -219,7 +219,7 @@ def check_zone_lookup_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     v = z.select("location_id", pairs.alias("p")).select("location_id", "p.column_name", "p.value")
     missing = v.where(F.col("value").isNull() | (F.col("value") == "")).withColumn("issue", F.lit("missing"))
     padded = v.where(F.col("value").rlike(r"^\s|\s$")).withColumn("issue", F.lit("padded"))
-    norm = F.lower(F.trim(F.col("value")))
+    norm = F.lower(F.regexp_replace("value", r"^\s+|\s+$", ""))
     spellings = (
         v.where(F.col("value").isNotNull())
         .groupBy("column_name", norm.alias("_k"))

@@ -259,15 +259,18 @@ def load_month(
     clock: audit.Clock = audit.wall_clock,
     lookups: Lookups | None = None,
     load_id: int | None = None,
+    opened: bool = False,
 ) -> dict:
     """One logged incremental load of one landed file. Errors are recorded, not raised.
 
     ``lookups`` may pass dimensions already checked in the same run, and ``load_id`` an id
     the caller knows to be above every logged one (a run that logs loads one after another).
+    ``opened`` says that the caller has already logged the attempt as RUNNING.
     Returns the attempt's log entry as a dict with the columns of ``schemas.LOAD_ENTRY``.
     """
     load_id = load_id or audit.next_load_id(wh)
-    audit.append_event(wh, load_id, 1, year, month, "RUNNING", 0, 0, clock(), source_file, None)
+    if not opened:
+        audit.append_event(wh, load_id, 1, year, month, "RUNNING", 0, 0, clock(), source_file, None)
     try:
         lookups = lookups or warehouse_lookups(wh)
         lines = file_lines(landing, [source_file])
@@ -278,13 +281,9 @@ def load_month(
                 raise LoadError(f"{source_file} has no landed lines but its delivery declares {declared}")
         clean_stage(wh, year)
         pickup_months, all_months = silver_months(wh)
-        # Calendar and fact both read only silver and write different tables, so they run
-        # as concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            calendar_done = pool.submit(load_calendar, wh, all_months)
-            fact_done = pool.submit(load_fact, wh, lookups, load_id, pickup_months)
-            calendar_done.result()
-            result = fact_done.result()
+        # The fact goes first: if it fails, no minute has been added to the calendar.
+        result = load_fact(wh, lookups, load_id, pickup_months)
+        load_calendar(wh, all_months)
         status, rows_loaded, inserted, error = "SUCCESS", result.fact_rows, result.inserted, None
         gained = result.gained_months
     except Exception as exc:  # the log records any failure of the load
@@ -306,6 +305,16 @@ def load_month(
     }
 
 
+def load_lookups(wh: Warehouse, tables: InputTables) -> Lookups | None:
+    """Load the zone and code lookups; None if one is empty, which then fails each logged load."""
+    try:
+        load_zone_lookup(wh, tables.zone_lookup)
+        load_code_lookups(wh, tables.payment_types, tables.rate_codes)
+        return warehouse_lookups(wh)
+    except LoadError:
+        return None
+
+
 def load_order(manifest: DataFrame, year: int, months: list[int] | None = None) -> list[tuple[int, str]]:
     """(month, file) pairs to load: months ascending, each month's distinct files by name."""
     m = manifest.where(F.col("load_year") == year)
@@ -330,10 +339,8 @@ def backfill(
     """Load the lookups, then every delivered file of the year in order, one logged load each,
     carrying on after failures; then rebuild the summary once."""
     wh.init()
-    load_zone_lookup(wh, tables.zone_lookup)
-    load_code_lookups(wh, tables.payment_types, tables.rate_codes)
+    lookups = load_lookups(wh, tables)
     landing, manifest = tables.trip_records, tables.file_manifest
-    lookups = warehouse_lookups(wh)
     first_id = audit.next_load_id(wh)
     entries = [
         load_month(wh, landing, manifest, year, m, f, clock, lookups, first_id + i)
@@ -383,7 +390,7 @@ def run_script_on(
 # Jobs over a source folder
 # ---------------------------------------------------------------------------------------------
 
-_BUILT: dict[tuple[str, str, int], str] = {}
+_BUILT: dict[tuple[str, str, int, int], str] = {}
 
 
 def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
@@ -394,10 +401,13 @@ def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
 
 
 def full_warehouse(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> Warehouse:
-    """The warehouse a backfill of every delivered file leaves, built once per application."""
-    from starflow.session import path_exists, write_marker
+    """The warehouse a backfill of every delivered file leaves.
+
+    It is built once per application and built again when a file of the source has changed.
+    """
+    from starflow.session import files_state, path_exists, write_marker
 
-    key = (spark.sparkContext.applicationId, str(source_dir), year)
+    key = (spark.sparkContext.applicationId, str(source_dir), year, files_state(spark, str(source_dir)))
     root = _BUILT.get(key)
     if root and path_exists(spark, f"{root}/_BUILT"):
         return Warehouse(spark, root)
@@ -413,12 +423,13 @@ def backfill_year(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR
 
     The warehouse it leaves is the full warehouse later reports of the same source read.
     """
-    from starflow.session import write_marker
+    from starflow.session import files_state, write_marker
 
+    state = files_state(spark, str(source_dir))
     wh = new_warehouse(spark, "full-warehouse")
     entries = backfill_at_once(wh, InputTables(spark, source_dir), year)
     write_marker(spark, f"{wh.root}/_BUILT")
-    _BUILT[(spark.sparkContext.applicationId, str(source_dir), year)] = wh.root
+    _BUILT[(spark.sparkContext.applicationId, str(source_dir), year, state)] = wh.root
     return entries_frame(spark, entries)
 
 
@@ -427,9 +438,7 @@ def load_month_each_file(spark: SparkSession, source_dir: str, year: int = DEFAU
     warehouse with its lookups loaded; return each attempt's log entry."""
     wh = new_warehouse(spark)
     tables = InputTables(spark, source_dir)
-    load_zone_lookup(wh, tables.zone_lookup)
-    load_code_lookups(wh, tables.payment_types, tables.rate_codes)
-    lookups = warehouse_lookups(wh)
+    lookups = load_lookups(wh, tables)
     first_id = audit.next_load_id(wh)
     entries = [
         load_month(wh, tables.trip_records, tables.file_manifest, year, m, f, lookups=lookups, load_id=first_id + i)
@@ -643,11 +652,13 @@ def backfill_at_once(
     file's lines, a top-1 per key over the load position picks the storing file, and
     per-(load, bucket) counts give every id block. Calendar, stage, silver, log and summary
     end in the same state as after the file-by-file run.
+
+    All attempts are logged as RUNNING before any work, which also keeps their ids from
+    being used again after a stop. If the shared pass fails, the files are loaded one by one
+    under the same ids, so an error fails only its own file.
     """
     spark = wh.spark
     wh.init()
-    load_zone_lookup(wh, tables.zone_lookup)
-    load_code_lookups(wh, tables.payment_types, tables.rate_codes)
     landing, manifest = tables.trip_records, tables.file_manifest
     order = load_order(manifest, year, months)
     first_id = audit.next_load_id(wh)
@@ -656,7 +667,13 @@ def backfill_at_once(
     for i, (_, f) in enumerate(order):
         first_seq.setdefault(f, i)
 
+    opened = clock()
+    running_events = [(first_id + i, 1, year, m, "RUNNING", 0, 0, opened, f, None) for i, (m, f) in enumerate(order)]
+    if running_events:
+        wh.append("etl_load_events", spark.createDataFrame(running_events, schemas.LOAD_EVENTS))
     try:
+        load_zone_lookup(wh, tables.zone_lookup)
+        load_code_lookups(wh, tables.payment_types, tables.rate_codes)
         lookups, lookup_error = warehouse_lookups(wh), None
     except LoadError as exc:
         lookups, lookup_error = None, str(exc)
@@ -700,6 +717,13 @@ def backfill_at_once(
                 )
                 calendar_done.result()
                 inserted_by_seq, gained_by_seq = fact_done.result()
+        except Exception:  # which file is at fault shows when each is loaded by itself
+            entries = [
+                load_month(wh, landing, manifest, year, m, f, clock, lookups, first_id + i, opened=True)
+                for i, (m, f) in enumerate(order)
+            ]
+            build_summary(wh)
+            return entries
         finally:
             clean.unpersist()
     _restore_stage_and_silver(wh, landing, order, errors, width_ok, lookup_error, year)
@@ -708,14 +732,12 @@ def backfill_at_once(
     events = []
     for i, (month, f) in enumerate(order):
         load_id = first_id + i
-        opened = clock()
         error = errors[f]
         inserted = inserted_by_seq.get(i, 0) if error is None else 0
         running += inserted
         status = "SUCCESS" if error is None else "FAILED"
         rows_loaded = running if error is None else 0
         closed = clock()
-        events.append((load_id, 1, year, month, "RUNNING", 0, 0, opened, f, None))
         events.append((load_id, 2, year, month, status, rows_loaded, inserted, closed, f, error))
         entries.append(
             {
@@ -775,42 +797,22 @@ def _store_first_copies(
     path = new_work_dir(spark, "backfill-new")
     new.write.parquet(path)
     staged = spark.read.schema(new.schema).parquet(path)
-    counts = (
-        staged.withColumn("_bucket", F.pmod(F.xxhash64("trip_key"), F.lit(ID_BUCKETS)).cast("int"))
-        .groupBy("_seq", "_bucket", FACT_PARTITION)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .collect()
-    )
-    per_cell: dict[tuple[int, int], int] = {}
-    inserted: dict[int, int] = {}
-    gained: dict[int, set] = {}
-    for r in counts:
-        per_cell[(r["_seq"], r["_bucket"])] = per_cell.get((r["_seq"], r["_bucket"]), 0) + r["_n"]
-        inserted[r["_seq"]] = inserted.get(r["_seq"], 0) + r["_n"]
-        gained.setdefault(r["_seq"], set()).add(r[FACT_PARTITION])
-    cells_seq, cells_bucket, cells_offset, base = [], [], [], top
-    for seq in sorted(inserted):
-        within = 0
-        for bucket in sorted(b for s, b in per_cell if s == seq):
-            cells_seq.append(seq)
-            cells_bucket.append(bucket)
-            cells_offset.append(base + within)
-            within += per_cell[(seq, bucket)]
-        base += inserted[seq]
+    bucketed = staged.withColumn("_bucket", F.pmod(F.xxhash64("trip_key"), F.lit(ID_BUCKETS)).cast("int"))
+    loaded = staged.groupBy("_seq").agg(F.count(F.lit(1)).alias("_n"), F.collect_set(FACT_PARTITION).alias("_months")).orderBy("_seq").collect()
+    inserted = {r["_seq"]: r["_n"] for r in loaded}
+    gained = {r["_seq"]: set(r["_months"]) for r in loaded}
     if inserted:
-        offsets = spark.createDataFrame(
-            pa.table(
-                {
-                    "_seq": pa.array(cells_seq, pa.int32()),
-                    "_bucket": pa.array(cells_bucket, pa.int32()),
-                    "_offset": pa.array(cells_offset, pa.int64()),
-                }
-            )
+        # A load's ids follow those of the loads before it, a bucket's those of its load's lower buckets.
+        bases = [(seq, top + sum(n for s, n in inserted.items() if s < seq)) for seq in inserted]
+        lower = Window.partitionBy("_seq").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (
+            bucketed.groupBy("_seq", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+            .join(spark.createDataFrame(bases, "_seq int, _base long"), "_seq")
+            .select("_seq", "_bucket", (F.col("_base") + F.coalesce(F.sum("_n").over(lower), F.lit(0))).alias("_offset"))
         )
-        bucketed = staged.withColumn("_bucket", F.pmod(F.xxhash64("trip_key"), F.lit(ID_BUCKETS)).cast("int"))
         numbered = bucketed.withColumn(
             "_rn", F.row_number().over(Window.partitionBy("_seq", "_bucket").orderBy("trip_key"))
-        ).join(F.broadcast(offsets), ["_seq", "_bucket"])
+        ).join(offsets, ["_seq", "_bucket"])
         numbered = numbered.withColumn("trip_id", (F.col("_offset") + F.col("_rn")).cast("long")).withColumn(
             "load_id", (F.lit(first_id) + F.col("_seq")).cast("long")
         )

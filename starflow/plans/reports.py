@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow.functions import month_of_minute_key, quarter_of_month, year_of_minute_key
+from starflow.functions.calendar import wall_seconds_between
 from starflow.operators.cleaning import DEFAULT_YEAR
 from starflow.plans.loads import BACKFILL_FACT_SQL, BUILD_TRIP_SUMMARY_SQL, full_warehouse, warehouse_lookups
 from starflow.sources.warehouse import Warehouse
@@ -356,7 +357,7 @@ FROM ({FACT_ENRICHED_SQL}) e GROUP BY pickup_borough
 def trip_duration_by_borough(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Whole minutes from pickup minute to dropoff minute, by pickup borough: count, mean, min, max."""
     e = enriched_fact(full_warehouse(spark, source_dir, year))
-    dur = F.timestamp_diff("MINUTE", minute_id_timestamp("pickup_datetime_id"), minute_id_timestamp("dropoff_datetime_id"))
+    dur = (wall_seconds_between(minute_id_timestamp("pickup_datetime_id"), minute_id_timestamp("dropoff_datetime_id")) / 60).cast("bigint")
     return e.withColumn("_d", dur).groupBy("pickup_borough").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("_d").alias("mean_minutes"),
@@ -490,3 +491,31 @@ def dashboard_findings(spark: SparkSession, source_dir: str, year: int = DEFAULT
         F.format_string("tips are %.1f%% of revenue for trips from %s", F.col("tip_share") * 100, F.coalesce(F.col("pickup_borough"), F.lit("(no borough)"))).alias("detail"),
     )
     return dominant.unionByName(main_pay).unionByName(dist).unionByName(tips)
+
+
+def calendar_gaps(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per month from the first to the last pickup: its minutes in that span, and how many the calendar has and lacks."""
+    wh = full_warehouse(spark, source_dir, year)
+    return calendar_gaps_of(wh.read("fact_trip"), wh.read("dim_datetime"))
+
+
+def calendar_gaps_of(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``calendar_gaps`` of a fact and a calendar. An empty fact gives no row."""
+    span = fact.agg(F.min("pickup_datetime_id").alias("first_id"), F.max("pickup_datetime_id").alias("last_id")).where("first_id is not null")
+    first, last = minute_id_timestamp("first_id"), minute_id_timestamp("last_id")
+    starts = F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month")))
+    months = span.select("first_id", "last_id", starts.alias("start"))
+    begin = F.greatest(first, F.col("start").cast("timestamp_ntz"))
+    end = F.least(last + F.expr("interval 1 minute"), F.add_months("start", 1).cast("timestamp_ntz"))
+    months = months.select(
+        F.year("start").alias("year"), F.month("start").alias("month"), (wall_seconds_between(begin, end) / 60).cast("bigint").alias("span_minutes")
+    )
+    minute = F.col("datetime_id")
+    held = (
+        calendar.select("datetime_id").join(F.broadcast(span), (minute >= F.col("first_id")) & (minute <= F.col("last_id")))
+        .groupBy(year_of_minute_key(minute).alias("year"), month_of_minute_key(minute).alias("month")).agg(F.count("*").alias("n"))
+    )
+    have = F.coalesce("n", F.lit(0)).cast("bigint")
+    return months.join(held, ["year", "month"], "left").select(
+        "year", "month", "span_minutes", have.alias("calendar_minutes"), (F.col("span_minutes") - have).alias("missing_minutes")
+    )

@@ -28,7 +28,6 @@ def work_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="starflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -46,6 +45,16 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def files_state(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file below ``path`` is added, removed or written again."""
+    fs, jpath = _fs_and_path(spark, path)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))

@@ -23,6 +23,7 @@ def csv_raw_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     raw = (
         spark.read.schema(schemas.STAGE_TRIPS)
         .option("header", True)
+        .option("escape", '"')
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
@@ -42,6 +43,7 @@ def csv_lookup_scan(spark: SparkSession, path: str | list[str], schema: T.Struct
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -59,6 +61,7 @@ def write_trip_csv(df: DataFrame, path: str) -> None:
         df.select(*schemas.RAW_TRIP_FIELDS)
         .write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -144,11 +144,15 @@ def test_tie_between_copies_keeps_smaller_tip(golden, spark):
 
 
 def test_surrogate_ids_do_not_depend_on_partitioning(spark):
-    from starflow.operators.modeling import assign_surrogate_ids
+    from starflow.operators.modeling import bucket_offsets, number_rows
+
+    def ids(rows):
+        offsets, total, _ = bucket_offsets(rows, "trip_key")
+        assert total == 5000
+        return {r["trip_key"]: r["trip_id"] for r in number_rows(rows, "trip_key", "trip_id", 100, offsets).collect()}
 
     keys = spark.range(0, 5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("trip_key"))
-    a = {r[0]: r[1] for r in assign_surrogate_ids(keys.repartition(3), "trip_key", "trip_id", 100).collect()}
-    b = {r[0]: r[1] for r in assign_surrogate_ids(keys.repartition(17), "trip_key", "trip_id", 100).collect()}
+    a, b = ids(keys.repartition(3)), ids(keys.repartition(17))
     assert a == b
     assert sorted(a.values()) == list(range(101, 5101))
 
