@@ -40,6 +40,12 @@ MATCH = T.ArrayType(
 )
 
 
+def shingles_held(part: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Which shingles of a question or answer a passage holds. One of fewer words is a single shingle."""
+    size = min(SHINGLE_WORDS, len(part))
+    return np.isin(shingles(part, size), shingles(passage, size))
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Scaled BM25 scores by word and item, and their greatest values by word and block."""
@@ -66,8 +72,7 @@ class ItemIndex:
         scores = (scores / scores.sum(axis=0)).astype(np.float32)
         cuts = np.arange(0, len(texts), ITEMS_PER_BLOCK)
         return ItemIndex(
-            [i for i, _, _ in items], [shingles(q, SHINGLE_WORDS) for _, q, _ in items], [shingles(a, SHINGLE_WORDS) for _, _, a in items],
-            words, scores, np.maximum.reduceat(scores, cuts, axis=1), int(lengths.max()),
+            [i for i, _, _ in items], [q for _, q, _ in items], [a for _, _, a in items], words, scores, np.maximum.reduceat(scores, cuts, axis=1), int(lengths.max()),
         )
 
     def matches(self, text: np.ndarray) -> list[tuple[int, float, float, float]]:
@@ -92,8 +97,8 @@ class ItemIndex:
             items = slice(block * ITEMS_PER_BLOCK, (block + 1) * ITEMS_PER_BLOCK)
             scores = self.scores[held, items].sum(axis=0)
             for i in np.flatnonzero(scores >= LEAST_SCORE - 1e-4) + items.start:
-                passage = shingles(text[pieces[k] * self.stride : (pieces[k] + 2) * self.stride], SHINGLE_WORDS)
-                q, a = np.isin(self.questions[i], passage), np.isin(self.answers[i], passage)
+                passage = text[pieces[k] * self.stride : (pieces[k] + 2) * self.stride]
+                q, a = shingles_held(self.questions[i], passage), shingles_held(self.answers[i], passage)
                 match = (self.ids[i], float(scores[i - items.start]), float(q.mean()) if len(q) else 1.0, float(a.mean()) if len(a) else 1.0)
                 enough = q.sum() + a.sum() >= LEAST_OVERLAP * (len(q) + len(a)) - 1e-9 and min(match[2:]) >= LEAST_PART_OVERLAP
                 if enough and match > found.get(i, (match[0], -1.0)):

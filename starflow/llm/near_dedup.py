@@ -17,10 +17,11 @@ are clearly too different. So a large group of copies doesn't become all its pai
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +34,16 @@ SIMILARITY = 0.8
 # At least one of 32 bands of 8 slots agrees with probability 0.997 at a similarity of 0.8, 0.12 at 0.5.
 BANDS, SLOTS_PER_BAND = 32, 8
 # Bags of shingles up to this size in total are sent to all executors; larger ones are shuffled.
-BROADCAST_BYTES = 48_000_000
-BITS = BANDS * SLOTS_PER_BAND
-# One bit of every slot is kept. Pairs are not compared if these agree so many standard deviations
-# less often than at the least similarity, which costs one link in 30,000.
+BROADCAST_BYTES = 16_000_000
+SLOTS = BANDS * SLOTS_PER_BAND
+LANES = SLOTS // 64
+# So many bits of every slot are kept. Pairs are not compared if their slots agree so many standard
+# deviations less often than at the least similarity, which costs one link in 30,000.
+SLOT_BITS = 4
 SURE_DEVIATIONS = 4.0
 
 
-def bag_signature(words: np.ndarray, slots: int = BITS) -> np.ndarray:
+def bag_signature(words: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     """The earliest point of each slot, for the bag of a text's shingles; empty for an empty text."""
     elements, counts = np.unique(shingles(words, SHINGLE_WORDS), return_counts=True)
     if not len(elements):
@@ -84,12 +87,13 @@ def _add_points(first: np.ndarray, elements: np.ndarray, counts: np.ndarray, bel
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def band_keys(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """One key per band of a text's signature, then a bit per slot in longs; none for an empty text."""
+    """One key per band of a text's signature, then some bits of each slot, packed into longs; none for an empty text."""
     for batch in words:
         keys = []
         for w in batch:
             s = bag_signature(w).view(np.uint64).reshape(-1, SLOTS_PER_BAND)
-            bits = np.packbits(mix(s).ravel() & np.uint64(1) == 1).view(np.int64)
+            planes = mix(s).ravel() >> np.arange(SLOT_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+            bits = np.packbits(planes.astype(np.uint8), axis=1).view(np.int64).ravel()
             h = np.arange(len(s), dtype=np.uint64)
             for slot in s.T:
                 h = mix(h + slot)
@@ -110,6 +114,12 @@ def bag_units(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(units)
 
 
+def _unequal_slots(x: Column, y: Column, lane: int) -> Column:
+    """A long with a bit set for each slot of 64 whose kept bits differ."""
+    differ = [x[p * LANES + lane].bitwiseXOR(y[p * LANES + lane]) for p in range(SLOT_BITS)]
+    return reduce(Column.bitwiseOR, differ)
+
+
 def with_similarity(pairs: DataFrame, units: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the share of units that both bags hold as ``alike``."""
     rows = pairs.join(units.select(F.col("rep").alias("a"), F.col("units").alias("ua")), "a").join(
@@ -158,15 +168,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     joined = connected_components(links)
 
     known = members.join(met, F.col("rep") == F.col("a")).join(joined, F.col("rep") == F.col("node"), "left")
-    known = known.join(signed.select("doc_id", F.slice("bands", BANDS + 1, BITS // 64).alias("bits")), F.col("rep") == F.col("doc_id"))
+    known = known.join(signed.select("doc_id", F.slice("bands", BANDS + 1, SLOT_BITS * LANES).alias("bits")), F.col("rep") == F.col("doc_id"))
     placed = known.select("bucket", "rep", F.coalesce("component", "rep").alias("class"), F.col("b").alias("hub"), "alike", "bits")
     mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     open_ = materialized(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
     x, y = open_.alias("x"), open_.alias("y")
     too_far = (F.col("x.hub") == F.col("y.hub")) & (F.abs(F.col("x.alike") - F.col("y.alike")) > 1 - least)
-    differ = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BITS // 64)), F.lit(0))
-    expected = (1 - similarity) / 2
-    too_far |= differ > BITS * expected + SURE_DEVIATIONS * (BITS * expected * (1 - expected)) ** 0.5
+    differ = sum((F.bit_count(_unequal_slots(F.col("x.bits"), F.col("y.bits"), i)) for i in range(LANES)), F.lit(0))
+    expected = (1 - similarity) * (1 - 0.5**SLOT_BITS)
+    too_far |= differ > SLOTS * expected + SURE_DEVIATIONS * (SLOTS * expected * (1 - expected)) ** 0.5
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & ~too_far)
     pairs = rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
     more = with_similarity(pairs, units).where(F.col("alike") >= least).select("a", "b")

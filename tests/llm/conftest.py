@@ -1,0 +1 @@
+"""Fixtures of the text operators' tests. All texts in these tests are made up."""
