@@ -168,8 +168,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     joined = connected_components(links)
 
     known = members.join(met, F.col("rep") == F.col("a")).join(joined, F.col("rep") == F.col("node"), "left")
-    known = known.join(signed.select("doc_id", F.slice("bands", BANDS + 1, SLOT_BITS * LANES).alias("bits")), F.col("rep") == F.col("doc_id"))
-    placed = known.select("bucket", "rep", F.coalesce("component", "rep").alias("class"), F.col("b").alias("hub"), "alike", "bits")
+    keys, bits = F.slice("bands", 1, BANDS).alias("keys"), F.slice("bands", BANDS + 1, SLOT_BITS * LANES).alias("bits")
+    known = known.join(signed.select("doc_id", keys, bits), F.col("rep") == F.col("doc_id"))
+    placed = known.select("bucket", "rep", F.coalesce("component", "rep").alias("class"), F.col("b").alias("hub"), "alike", "keys", "bits")
     mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     open_ = materialized(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
     x, y = open_.alias("x"), open_.alias("y")
@@ -177,8 +178,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     differ = sum((F.bit_count(_unequal_slots(F.col("x.bits"), F.col("y.bits"), i)) for i in range(LANES)), F.lit(0))
     expected = (1 - similarity) * (1 - 0.5**SLOT_BITS)
     too_far |= differ > SLOTS * expected + SURE_DEVIATIONS * (SLOTS * expected * (1 - expected)) ** 0.5
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & ~too_far)
-    pairs = rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
+    # Two texts that share several buckets are compared in the first of them.
+    here = F.array_intersect("x.keys", "y.keys")[0] == F.col("x.bucket")
+    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & ~too_far & here)
+    pairs = rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
     more = with_similarity(pairs, units).where(F.col("alike") >= least).select("a", "b")
     joined = connected_components(links.union(more))
     return (
