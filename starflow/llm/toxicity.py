@@ -134,13 +134,17 @@ def fit_toxicity(
 
 
 def _fit_logistic(at: np.ndarray, feature: np.ndarray, scale: np.ndarray, y: np.ndarray, penalty: float, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse rows (``at``, ``feature``) with values ``scale``, by Adam."""
+    """Logistic regression on sparse rows (``at``, ``feature``) with values ``scale``, by Adam.
+
+    Both classes weigh the same in total, so a rare class isn't scored low for its rarity.
+    """
     n, k = len(y), len(scale)
     w, m, v = np.zeros(k + 1), np.zeros(k + 1), np.zeros(k + 1)
-    w[k] = np.log((y.sum() + 1) / (n - y.sum() + 1))
+    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     for step in range(1, steps + 1):
         odds = np.bincount(at, (w[:k] * scale)[feature], n) + w[k]
         error = 1 / (1 + np.exp(-np.clip(odds, -500, 500))) - y
+        error *= weight
         g = np.append(np.bincount(feature, error[at], k) * scale / n + penalty * w[:k], error.mean())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
