@@ -18,6 +18,7 @@ written to the calendar or the fact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -251,8 +252,8 @@ def declared_lines(manifest: DataFrame, source_file: str) -> int | None:
 
 def load_month(
     wh: Warehouse,
-    landing: DataFrame,
-    manifest: DataFrame,
+    landing: DataFrame | Callable[[], DataFrame],
+    manifest: DataFrame | None,
     year: int,
     month: int,
     source_file: str,
@@ -263,6 +264,8 @@ def load_month(
 ) -> dict:
     """One logged incremental load of one landed file. Errors are recorded, not raised.
 
+    ``landing`` may be a function that reads the lines, called once the attempt is logged, so a
+    file that can't be read is a failed load. Without a ``manifest`` a file may be empty.
     ``lookups`` may pass dimensions already checked in the same run, and ``load_id`` an id
     the caller knows to be above every logged one (a run that logs loads one after another).
     ``opened`` says that the caller has already logged the attempt as RUNNING.
@@ -273,9 +276,9 @@ def load_month(
         audit.append_event(wh, load_id, 1, year, month, "RUNNING", 0, 0, clock(), source_file, None)
     try:
         lookups = lookups or warehouse_lookups(wh)
-        lines = file_lines(landing, [source_file])
+        lines = file_lines(landing() if callable(landing) else landing, [source_file])
         staged = stage_lines(wh, lines, source_file)
-        if staged == 0:
+        if staged == 0 and manifest is not None:
             declared = declared_lines(manifest, source_file)
             if declared:
                 raise LoadError(f"{source_file} has no landed lines but its delivery declares {declared}")

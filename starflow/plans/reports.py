@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from starflow.functions import month_of_minute_key, quarter_of_month, year_of_minute_key
 from starflow.functions.calendar import wall_seconds_between
+from starflow.functions.parsing import try_timestamp
 from starflow.operators.cleaning import DEFAULT_YEAR
 from starflow.plans.loads import BACKFILL_FACT_SQL, BUILD_TRIP_SUMMARY_SQL, full_warehouse, warehouse_lookups
 from starflow.sources.warehouse import Warehouse
@@ -519,3 +520,31 @@ def calendar_gaps_of(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return months.join(held, ["year", "month"], "left").select(
         "year", "month", "span_minutes", have.alias("calendar_minutes"), (F.col("span_minutes") - have).alias("missing_minutes")
     )
+
+
+def double_counted_trips(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Rides the fact holds more than once, and the revenue that would be too much if each was one ride."""
+    return double_counted_trips_of(full_warehouse(spark, source_dir, year).read("fact_trip"))
+
+
+def double_counted_trips_of(fact: DataFrame) -> DataFrame:
+    """``double_counted_trips`` of a fact.
+
+    A ride sent again with a corrected total, or with a distance of ``2.5`` for ``2.50``, has
+    another trip key. Such rows agree in vendor, both zones and both times to the second.
+    """
+    times = F.split("trip_key", r"\|")
+    ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
+    rides = fact.select(
+        "vendor_id", try_timestamp(times[0]).alias("pickup_datetime"), try_timestamp(times[1]).alias("dropoff_datetime"),
+        "pickup_location_id", "dropoff_location_id", "trip_distance", "total_amount",
+    )
+    distance, total = F.col("trip_distance"), F.col("total_amount")
+    groups = rides.groupBy(*ride).agg(
+        F.count("*").alias("trips"),
+        F.sum(total).cast("decimal(17,2)").alias("total_revenue"),
+        F.max(total).alias("highest_total"),
+        ((F.min(distance) == F.max(distance)) & (F.min(total) == F.max(total))).alias("same_values"),
+    )
+    excess = (F.col("total_revenue") - F.col("highest_total")).cast("decimal(18,2)")
+    return groups.where("trips > 1").select(*ride, "trips", "total_revenue", "highest_total", excess.alias("excess_revenue"), "same_values")

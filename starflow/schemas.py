@@ -212,6 +212,15 @@ FILE_MANIFEST = _struct(
     ("declared_lines", _L),
 )
 
+TRIP_FILES = _struct(
+    ("file_id", _L),
+    ("source_file", _S),
+    ("load_year", _I),
+    ("load_month", _I),
+    ("file_path", _S),
+    ("content", _S),
+)
+
 INPUT_LOAD_EVENTS = _struct(
     ("event_id", _L),
     ("load_id", _L),

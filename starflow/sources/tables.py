@@ -1,5 +1,5 @@
 """Input tables of the warehouse: landed trip lines, code lookups, the delivery manifest and
-the event log of earlier loads, each one Parquet table in a source folder."""
+the event log of earlier loads, and trip files kept as CSV text, each one Parquet table in a source folder."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "rate_codes": schemas.RATE_CODES,
     "file_manifest": schemas.FILE_MANIFEST,
     "load_events": schemas.INPUT_LOAD_EVENTS,
+    "trip_files": schemas.TRIP_FILES,
 }
 
 
@@ -58,3 +59,7 @@ class InputTables:
     @property
     def load_events(self) -> DataFrame:
         return self.read("load_events")
+
+    @property
+    def trip_files(self) -> DataFrame:
+        return self.read("trip_files")
