@@ -10,8 +10,9 @@ Equal texts are merged first. Bands of slots bring similar texts into shared buc
 their exact multiset overlap is checked. Each text first meets one hub, the text that most
 others share buckets with. Only texts of a bucket that are then still in different classes
 are compared with each other, and of those not the ones whose distances from the same hub
-differ too much for them to be alike (the distance is a metric), nor those whose signatures
-are clearly too different. So a large group of copies doesn't become all its pairs.
+differ too much for them to be alike (the distance is a metric), nor those with too many
+shingles that no other text has, nor those whose signatures are clearly too different. So a
+large group of copies doesn't become all its pairs.
 """
 
 from __future__ import annotations
@@ -129,6 +130,23 @@ def with_similarity(pairs: DataFrame, units: DataFrame) -> DataFrame:
     return rows.select("a", "b", (shared / (F.size("ua") + F.size("ub") - shared)).alias("alike"))
 
 
+def shared_units(reps: DataFrame, units: DataFrame, least: float) -> DataFrame:
+    """How many units (``size``) each text has and how many of them (``shared``) another of ``reps`` has too.
+
+    Texts that share too few to be ``least`` alike to any other are left out.
+    """
+    bags = reps.join(units, "rep")
+    holders = bags.select("rep", F.explode("units").alias("unit")).groupBy("unit").agg(
+        F.count("*").alias("n"), F.min("rep").alias("rep")
+    )
+    own = holders.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
+    return (
+        bags.select("rep", F.size("units").alias("size")).join(own, "rep", "left")
+        .select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+        .where(F.col("shared") >= least * F.col("size"))
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of each of ``docs`` (doc_id, text): doc_id, class_id (the least doc_id of the class).
 
@@ -172,12 +190,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     known = known.join(signed.select("doc_id", keys, bits), F.col("rep") == F.col("doc_id"))
     placed = known.select("bucket", "rep", F.coalesce("component", "rep").alias("class"), F.col("b").alias("hub"), "alike", "keys", "bits")
     mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    open_ = materialized(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
+    placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
+    open_ = materialized(placed.join(shared_units(placed.select("rep").distinct(), units, least), "rep"))
     x, y = open_.alias("x"), open_.alias("y")
     too_far = (F.col("x.hub") == F.col("y.hub")) & (F.abs(F.col("x.alike") - F.col("y.alike")) > 1 - least)
     differ = sum((F.bit_count(_unequal_slots(F.col("x.bits"), F.col("y.bits"), i)) for i in range(LANES)), F.lit(0))
     expected = (1 - similarity) * (1 - 0.5**SLOT_BITS)
     too_far |= differ > SLOTS * expected + SURE_DEVIATIONS * (SLOTS * expected * (1 - expected)) ** 0.5
+    # Two bags of m and n units that are s alike have s / (1 + s) * (m + n) in common.
+    needed = (F.col("x.size") + F.col("y.size")) * (least / (1 + least))
+    too_far |= F.least("x.shared", "y.shared") < needed
     # Two texts that share several buckets are compared in the first of them.
     here = F.array_intersect("x.keys", "y.keys")[0] == F.col("x.bucket")
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & ~too_far & here)
