@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.llm import decontaminate, mixing, near_dedup, quality, toxicity
-from starflow.llm.common import read_table, size_batches
+from starflow.llm.common import materialized, read_table, size_batches
 from starflow.session import new_work_dir
 
 
@@ -33,10 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least id of every near-duplicate class."""
+    """Keep the document with the least id of every near-duplicate class.
+
+    A row that occurs several times stays once. Documents without an id can't be told apart and stay.
+    """
     size_batches(spark)
-    copies = near_dedup.near_duplicate_classes(docs.select("doc_id", "text")).where("doc_id != class_id")
-    return docs.join(copies.select(F.col("doc_id").alias("copy_id")), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    classes = materialized(near_dedup.near_duplicate_classes(docs.select("doc_id", "text")))
+    own = F.col("doc_id") == F.col("other_id")
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("other_id"))
+    kept = docs.join(copies, own, "left_anti")
+    repeated = classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias("other_id")).count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, own, "left_anti").union(kept.join(repeated, own, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

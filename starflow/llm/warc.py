@@ -44,11 +44,11 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit that refers to a page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{_ID}{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{_ID}{'' if page_id is None else page_id}>",
         f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response",
     ]
     if url is not None:
@@ -71,16 +71,22 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     """Archive ``pages`` (page_id, url, html) under ``folder``: one row per archive with path, records.
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, that with the least page_id
-    is stored and the others refer to it. NULL html is an empty payload. ``folder`` must be
-    one that all executors share.
+    is stored and the others refer to it. NULL html is an empty payload. Pages without an id,
+    and rows that repeat the least id, are stored in full. ``folder`` must be one that all
+    executors share.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_or_empty(F.col("html"))
+    digest = F.sha1(payload.cast("binary"))
     sample = pages.select("page_id", "url", F.substring(payload, 1, SAMPLE_CHARS).alias("html")).orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
     dictionary = train_dictionary([record_bytes(r.page_id, r.url, r.html.encode("utf-8", "replace"), None, date) for r in sample.collect()])
-    sums = pages.where(F.octet_length(payload) >= min_bytes).select("page_id", F.sha1(payload.cast("binary")).alias("sum"))
+    sums = pages.where(F.octet_length(payload) >= min_bytes).select("page_id", digest.alias("sum"))
     first = sums.groupBy("sum").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = sums.join(first.select("sum", "refers_to"), "sum").where("page_id != refers_to").select("page_id", "refers_to")
+    revisits = (
+        sums.join(first.select("sum", "refers_to"), "sum").where("page_id != refers_to")
+        .select(F.col("page_id").alias("later_id"), "sum", "refers_to").distinct()
+    )
+    later = (F.col("page_id") == F.col("later_id")) & (digest == F.col("sum"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -98,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{path.rsplit('/', 1)[1]}"], "records": [records]})
 
-    return materialized(pages.select("page_id", "url", "html").join(revisits, "page_id", "left").mapInArrow(write, ARCHIVES))
+    return materialized(pages.select("page_id", "url", "html").join(revisits, later, "left").mapInArrow(write, ARCHIVES))
 
 
 def read_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -139,7 +145,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=schema)
 
     def page(value: str | None) -> int | None:
-        return None if value is None else int(value[1:-1].removeprefix(_ID))
+        number = (value or "")[1:-1].removeprefix(_ID)
+        return int(number) if number else None
 
     for b in batches:
         for path in b["path"].to_pylist():

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starflow.llm import chat_format, decontaminate, graph, html_extract, mixing, near_dedup, quality, simhash, toxicity, url_filter, warc
 from starflow.llm.common import read_table
 from starflow.session import new_work_dir
@@ -194,4 +195,14 @@ def test_archives_read_back_exactly(spark):
     assert {r.page_id: r.refers_to for r in rows} == {1: None, 2: None, 3: 1, 4: None, 5: 2}
     large = warc.read_archives(warc.write_archives(frame, new_work_dir(spark, "archives"), min_bytes=1)).collect()
     assert {r.page_id for r in large if r.record_type == "revisit"} == {3}
+    again = spark.createDataFrame([(1, "a", "same"), (5, "b", "same"), (5, "b", "same"), (5, "b", "other"), (None, "c", "same")], frame.schema)
+    rows = warc.read_archives(warc.write_archives(again, new_work_dir(spark, "archives"))).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in rows) == [(0, 4, 0), (1, 4, 0), (5, 4, 1), (5, 4, 1), (5, 5, 0)]
     assert warc.read_archives(warc.write_archives(frame.limit(0), new_work_dir(spark, "archives"))).count() == 0
+
+
+def test_one_document_of_each_group_of_copies_stays(spark):
+    text = " ".join(words(random.Random(8), 90))
+    rows = [(4, text, "a"), (2, text + " end", "b"), (2, text + " end", "b"), (7, "another text", "c"), (7, "another text", "c"), (9, None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 7, 9]
