@@ -230,18 +230,22 @@ HAVING count(*) > 1
 
 
 def duplicate_trip_keys(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Business keys held by more than one valid row: rows, files, differing versions, first file."""
+    """Business keys held by more than one valid row: rows, files, differing versions, first file.
+
+    Repeated keys are found first, from the keys alone, so only their rows are compared.
+    """
     clean = clean_batch(InputTables(spark, source_dir), year, keep=["source_file"])
+    repeated = clean.groupBy("trip_key").agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
     version = F.struct(*schemas.TYPED_TRIP_COLUMNS)
     return (
-        clean.groupBy("trip_key")
+        clean.join(repeated.select("trip_key"), "trip_key", "left_semi")
+        .groupBy("trip_key")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct("source_file").cast("int").alias("files"),
             F.count_distinct(version).cast("int").alias("versions"),
             F.min("source_file").alias("first_file"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
