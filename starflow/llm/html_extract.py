@@ -38,6 +38,10 @@ BOILERPLATE_WORDS = frozenset(
     "sidebar footer masthead toolbar share sharing social comment comments commentlist respond replies disqus discussion related "
     "recommended widget pagination pager search skip copyright disclaimer".split()
 )
+# Of these, the words for what gathers readers' replies or other pages' articles.
+GATHERING_WORDS = frozenset("comment comments commentlist respond replies disqus discussion related recommended".split())
+# A class such as no-sidebar or with-comments says what is around an element, not what it is.
+LAYOUT_WORDS = frozenset("has no with without".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_WORDS = frozenset("article content post entry story maintext bodytext".split())
 
@@ -63,37 +67,72 @@ class Block:
     parents: tuple[int, ...]
 
 
-def _mark_of(tag: str, rest: str, outer: int) -> int:
+@dataclass
+class Element:
+    """An opened element: its tag, attributes and parent, and how it stands to the page's articles.
+
+    ``holds`` says that it is or wraps an article or main element. ``later`` is 2 if one of
+    those began before it (for an article: if it lies in another article), 1 if only running
+    text came before it.
+    """
+
+    tag: str
+    rest: str
+    parent: int
+    holds: bool
+    later: int
+
+
+def _names_boilerplate(e: Element, value: str) -> bool:
+    """Whether a class or id names an element as boilerplate.
+
+    What holds an article is boilerplate only if it gathers replies or further articles
+    after the page's own; other words there describe the layout.
+    """
+    tokens = [{w.lower() for w in _WORDS.findall(token)} for token in value.split()]
+    words = {w for token in tokens if not token & LAYOUT_WORDS for w in token}
+    if not e.holds:
+        return bool(words & BOILERPLATE_WORDS) and e.tag not in ("body", "html")
+    return bool(e.later and words & GATHERING_WORDS or e.later > 1 and BOILERPLATE_WORDS.intersection(value.lower().split()))
+
+
+def _mark_of(e: Element, outer: int) -> int:
     """1 if an element marks content, -1 for boilerplate, otherwise what its parent says."""
-    if tag in BOILERPLATE_TAGS or tag == "header" and outer <= 0:
+    if e.tag in BOILERPLATE_TAGS or e.tag == "header" and outer <= 0:
         return -1
-    if rest and "=" in rest:
-        for name, value in _NAMES.findall(rest):
+    if e.rest and "=" in e.rest:
+        for name, value in _NAMES.findall(e.rest):
             name, value = name.lower(), value.strip("\"'")
             if name == "role" and value.lower() in BOILERPLATE_ROLES:
                 return -1
             if name == "aria-hidden" and value.lower() == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
                 return -1
             if name in ("class", "id"):
-                words = {w.lower() for w in _WORDS.findall(value)}
-                if words & BOILERPLATE_WORDS and tag not in ("body", "html"):
+                if _names_boilerplate(e, value):
                     return -1
-                if words & CONTENT_WORDS and outer == 0:
+                if outer == 0 and CONTENT_WORDS & {w.lower() for w in _WORDS.findall(value)}:
                     return 1
-    return 1 if tag in CONTENT_TAGS and outer >= 0 else outer
+    return 1 if e.tag in CONTENT_TAGS and outer >= 0 else outer
+
+
+def is_running(text: str, linked: int) -> bool:
+    """Whether a text is long and mostly unlinked."""
+    return len(text) > 80 and 2 * linked < len(text)
 
 
 def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order. Broken markup is read as far as it makes sense."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    found: list[tuple[str, int, int, tuple[int, ...]]] = []
+    elements = [Element("", "", 0, False, 0)]
+    stack: list[tuple[str, int]] = [("", 0)]
     parts: list[str] = []
-    linked = links = count = 0
+    linked = links = began = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, began
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append(Block(text, linked, stack[-1][1], tuple(n for t, _, n in stack if t in BLOCK_TAGS)))
+            found.append((text, linked, stack[-1][1], tuple(n for t, n in stack if t in BLOCK_TAGS)))
+            began = max(began, int(is_running(text, linked)))
         parts.clear()
         linked = 0
 
@@ -112,7 +151,7 @@ def text_blocks(page: str) -> list[Block]:
         if tag in BLOCK_TAGS:
             flush()
         if m["close"]:
-            if any(t == tag for t, _, _ in stack):
+            if any(t == tag for t, _ in stack):
                 while stack[-1][0] != tag:
                     links -= stack.pop()[0] == "a"
                 links -= stack.pop()[0] == "a"
@@ -123,22 +162,32 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if tag in VOID_TAGS or m["rest"].endswith("/"):
             continue
-        if tag in BLOCK_TAGS and stack[-1][0] != tag and any(t == "p" for t, _, _ in stack) or tag == stack[-1][0] and tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
+        if tag in BLOCK_TAGS and stack[-1][0] != tag and any(t == "p" for t, _ in stack) or tag == stack[-1][0] and tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
             # A new block ends an open paragraph, and with it what was left open inside.
             inner = "p" if tag not in ("li", "option", "dt", "dd", "tr", "td") or tag != stack[-1][0] else tag
             while stack[-1][0] != inner:
                 links -= stack.pop()[0] == "a"
             stack.pop()
-        count += 1
+        element = Element(tag, m["rest"], stack[-1][1], False, began)
         links += tag == "a"
-        stack.append((tag, _mark_of(tag, m["rest"], stack[-1][1]), count))
+        stack.append((tag, len(elements)))
+        elements.append(element)
+        if tag in CONTENT_TAGS and not any(t in BOILERPLATE_TAGS for t, _ in stack):
+            element.later = 2 * (tag == "article" and any(t == tag for t, _ in stack[:-1]))
+            for _, n in stack:
+                elements[n].holds = True
+            began = 2
     flush()
-    return blocks
+    # An element's mark depends on what it holds, so marks are given once all is read.
+    marks = [0]
+    for e in elements[1:]:
+        marks.append(_mark_of(e, marks[e.parent]))
+    return [Block(text, linked, marks[n], parents) for text, linked, n, parents in found]
 
 
 def capacities(b: Block) -> tuple[float, float]:
     """What it costs to call a block boilerplate, and to call it content."""
-    content = MARKED * (b.mark > 0) + (RUNNING if len(b.text) > 80 and 2 * b.linked < len(b.text) else 0)
+    content = MARKED * (b.mark > 0) + (RUNNING if is_running(b.text, b.linked) else 0)
     boilerplate = MARKED * (b.mark < 0) + (LINKED if 2 * b.linked >= len(b.text) else 0) + SHORT * (len(b.text) <= 80)
     return content, boilerplate
 

@@ -147,6 +147,21 @@ def test_main_text_of_pages():
     assert [html_extract.main_text(x) for x in (None, "", "<p", "<!-- ", "<script>")] [:2] == ["", ""]
 
 
+def test_layout_words_do_not_hide_an_article():
+    long = "A sentence that is long enough to count as running text, with a comma and an end."
+    replies = f"<div id=comments class=comments-area><article class=comment-body><p>{long} says a reader</p></article></div>"
+    for page in (
+        f'<article class="post has-sidebar"><p>{long}</p></article>',
+        f'<main class="no-sidebar"><p>{long}</p></main>',
+        f'<main><article class="post sidebar-right"><p>{long}</p></article></main>',
+        f'<div class="sidebar-layout"><article><p>{long}</p></article><div class="sidebar">{long}</div></div>',
+        f'<div class="with-comments"><p>{long}</p></div>',
+    ):
+        assert html_extract.main_text(page) == long
+        assert html_extract.main_text(page + replies) == long
+    assert html_extract.main_text(f"<article><p>{long}</p><article class=comment>{long}</article></article>") == long
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
