@@ -185,10 +185,23 @@ def text_blocks(page: str) -> list[Block]:
     return [Block(text, linked, marks[n], parents) for text, linked, n, parents in found]
 
 
-def capacities(b: Block) -> tuple[float, float]:
-    """What it costs to call a block boilerplate, and to call it content."""
-    content = MARKED * (b.mark > 0) + (RUNNING if is_running(b.text, b.linked) else 0)
-    boilerplate = MARKED * (b.mark < 0) + (LINKED if 2 * b.linked >= len(b.text) else 0) + SHORT * (len(b.text) <= 80)
+def is_framed(blocks: list[Block]) -> bool:
+    """Whether marks tell a page's content: at least half of its unlinked text, boilerplate aside, is marked as such."""
+    sizes = {0: 0, 1: 0, -1: 0}
+    for b in blocks:
+        sizes[b.mark] += len(b.text) - b.linked
+    return sizes[1] > 0 and sizes[1] >= sizes[0]
+
+
+def capacities(b: Block, framed: bool) -> tuple[float, float]:
+    """What it costs to call a block boilerplate, and to call it content.
+
+    Being short counts against a text only beside other evidence: links, a mark, or content
+    marked elsewhere (``framed``). Without any, it is as good as running text.
+    """
+    linked, short = 2 * b.linked >= len(b.text), len(b.text) <= 80
+    content = MARKED * (b.mark > 0) + RUNNING * (not linked and not (short and (framed or b.mark)))
+    boilerplate = MARKED * (b.mark < 0) + LINKED * linked + SHORT * (short and (framed or linked or b.mark != 0))
     return content, boilerplate
 
 
@@ -238,7 +251,8 @@ def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty for a NULL or empty page."""
     blocks = text_blocks(page or "")
     edges = [(i, i + 1, closeness(a, b)) for i, (a, b) in enumerate(zip(blocks, blocks[1:], strict=False))]
-    kept = minimum_cut([capacities(b) for b in blocks], edges)
+    framed = is_framed(blocks)
+    kept = minimum_cut([capacities(b, framed) for b in blocks], edges)
     return "\n".join(b.text for b, content in zip(blocks, kept, strict=True) if content)
 
 

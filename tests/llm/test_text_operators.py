@@ -162,6 +162,15 @@ def test_layout_words_do_not_hide_an_article():
     assert html_extract.main_text(f"<article><p>{long}</p><article class=comment>{long}</article></article>") == long
 
 
+def test_short_texts_of_unmarked_pages_stay():
+    long = "A sentence that is long enough to count as running text, with a comma and an end."
+    menu = "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"
+    assert html_extract.main_text(f"{menu}<p>One.</p><p>Two.</p><p><a href=z>More</a></p><p>Three.</p>{menu}") == "One.\nTwo.\nThree."
+    assert html_extract.main_text(f"<p>{long}</p><ul><li>a<li>b<li>c</ul><table><tr><td>1<td>2</table><p>{long}</p>").split("\n") == [long, *"abc12", long]
+    assert html_extract.main_text("<h1 class=entry-title>Title</h1>" + "<p>Short.</p>" * 9).count("\n") == 9
+    assert html_extract.main_text(f"<div><div>Slogan</div></div><article><p>{long}</p></article>") == long
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
