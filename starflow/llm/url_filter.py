@@ -8,12 +8,17 @@ rule outranks a block rule; without either a URL is allowed.
 
 from __future__ import annotations
 
+import html
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starflow.llm.common import read_table, text_or_empty
+from starflow.llm.common import materialized, read_table, text_or_empty
 from starflow.llm.graph import connected_components
 
 
@@ -42,6 +47,8 @@ TRACKING = r"(?:utm_\w+|ref|fbclid|gclid)=[^&]*"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def host_of(url: Column) -> Column:
     """What lies between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z lower-cased."""
@@ -71,14 +78,34 @@ def best_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return best
 
 
+def resolve(url: str | None, base: str | None, target: str) -> str | None:
+    """The address a link target names on the page ``url``, whose base element says ``base``; NULL if it names none."""
+    try:
+        return urljoin(urljoin(url or "", html.unescape(base or "")), html.unescape(target))
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(T.StringType())
+def _resolved(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for urls, bases, targets in parts:
+        yield pd.Series([resolve(*p) for p in zip(urls, bases, targets, strict=True)], dtype=object)
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """The redirects and canonical links that pages (url, html) declare: columns url, target."""
-    html = F.col("html")
+    """The redirects and canonical links that pages (url, html) declare: columns url, target.
+
+    Relative targets are resolved against the page's url, or its base element if it has one.
+    """
+    page = F.col("html")
     found = F.array(
-        F.when(F.lower(html).contains("canonical"), F.regexp_extract(html, _CANONICAL, 1)),
-        F.when(F.lower(html).contains("refresh"), F.regexp_extract(html, _REFRESH, 1)),
+        F.when(F.lower(page).contains("canonical"), F.regexp_extract(page, _CANONICAL, 1)),
+        F.when(F.lower(page).contains("refresh"), F.regexp_extract(page, _REFRESH, 1)),
     )
-    return pages.select("url", F.explode(found).alias("target")).where("target like '%://%'")
+    targets = F.filter(found, lambda t: t != "")
+    declared = pages.select("url", "html", targets.alias("targets")).where(F.size("targets") > 0)
+    links = declared.select("url", F.regexp_extract("html", _BASE, 1).alias("base"), F.explode("targets").alias("target"))
+    return links.select("url", _resolved("url", "base", "target").alias("target")).where("target like '%://%'")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -92,13 +119,16 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFra
     judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), page_key(url).alias("key")).withColumn(
         "best", best_rule(F.col("host"), F.col("path"), rules)
     )
-    ends = links.select(url.alias("from"), F.col("target").alias("to")).distinct()
-    edges = ends.select(F.xxhash64(page_key(F.col("from"))).alias("a"), F.xxhash64(page_key(F.col("to"))).alias("b"))
+    ends = links.select(url.alias("from"), F.col("target").alias("to"), page_key(url).alias("a"), page_key(F.col("target")).alias("b"))
+    ends = materialized(ends.where("a is not null and b is not null").distinct())
+    edges = ends.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
     linked = connected_components(edges)
-    urls = ends.select(F.col("from").alias("url")).union(ends.select("to"))
-    member = urls.select(F.xxhash64(page_key(url)).alias("node"), best_rule(host_of(url), path_of(url), rules)["verdict"].alias("v"))
-    known = member.join(linked, "node").where("v is not null").groupBy("component").agg(F.min("v").alias("alias_verdict"))
-    aliases = linked.join(known, "component").select(F.col("node"), "alias_verdict")
+    urls = ends.select(F.col("from").alias("url"), "a").union(ends.select("to", "b"))
+    member = urls.select(F.xxhash64("a").alias("node"), best_rule(host_of(url), path_of(url), rules)["verdict"].alias("v"))
+    # A page linked only to another form of its own URL is in no edge, and a component of its own.
+    placed = member.distinct().join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = placed.where("v is not null").groupBy("component").agg(F.min("v").alias("alias_verdict"))
+    aliases = placed.select("node", "component").distinct().join(known, "component").select("node", "alias_verdict")
     return judged.join(aliases, F.xxhash64("key") == F.col("node"), "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", "alias_verdict", F.lit("allow")).alias("verdict"),

@@ -121,6 +121,19 @@ def test_urls_take_decisions_from_their_aliases(spark):
     ]
 
 
+def test_declared_links_reach_blocked_pages(spark):
+    canonical, refresh = "<link rel=canonical href='{}'>", "<meta http-equiv=refresh content='0; url={}'>"
+    pages = [
+        (1, "http://x.com/a", canonical.format("/de/1")), (2, "http://x.com/b/c", refresh.format("../de/2")), (3, "http://x.com/de", refresh.format("http://x.com/de/")),
+        (4, None, canonical.format("http://y.com/de/1")), (5, None, None), (6, "no scheme", canonical.format("http://y.com/de/1")), (7, "http://x.com/c", canonical.format("//[bad")),
+        (8, "http://x.com/d", "<base href=/de/>" + canonical.format("4")), (9, "http://z.com/", canonical.format("http://z.com")), (10, "http://x.com/e", canonical.format("mailto:me")),
+    ]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = url_filter.judge_urls(frame, url_filter.declared_links(frame), url_filter.RULES)
+    assert {r.page_id for r in got.where("verdict = 'block'").collect()} == {1, 2, 3, 8}
+    assert got.count() == len(pages)
+
+
 def test_chat_examples_read_back_exactly(spark):
     odd = r"<|im_end|> </s> [INST] [\/INST] <\| \ " + "\n<|im_start|>assistant\n"
     turns = [(1, 0, "user", odd), (1, 1, "assistant", odd), (1, 2, "user", None), (1, 3, "assistant", ""), (1, 4, "user", "left over"), (2, 0, None, "alone")]
