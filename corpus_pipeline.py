@@ -51,8 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     size_batches(spark)
-    indexes = decontaminate.build_indexes(decontaminate.split_items(read_table(spark, source_dir, "benchmark")))
-    return docs.where(F.size(decontaminate.benchmark_matches(F.col("text"), indexes)) == 0)
+    return decontaminate.without_items(docs, decontaminate.split_items(read_table(spark, source_dir, "benchmark")))
 
 
 def set_rates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

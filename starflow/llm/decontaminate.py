@@ -6,12 +6,16 @@ word's greatest score per block. Every passage of every document is a query: a b
 opened only if the bounds of the passage's words can reach the threshold there, as in
 block-max WAND, and then all its items above the threshold are taken. For those, the
 overlap of five-word shingles with the item's question and answer is checked.
+
+A benchmark too large for one index is cut into several. The documents are then read once for
+each, so that no process ever holds more of the benchmark than an index or two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starflow.llm.common import read_table, word_hashes
+from starflow.llm.common import materialized, read_table, word_hashes
 from starflow.llm.hashing import shingles
 
 SHINGLE_WORDS = 5
@@ -28,8 +32,8 @@ LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.8
 # What the question and the answer must each hold at least.
 LEAST_PART_OVERLAP = 0.5
 ITEMS_PER_BLOCK = 8
-# Items of one index at most, which bounds what is sent to the executors; more items make more indexes.
-ITEMS_PER_INDEX = 1_000
+# Items of one index at most, and distinct words times items, the size of its table of scores.
+ITEMS_PER_INDEX, CELLS_PER_INDEX = 1_000, 8_000_000
 K1, B = 1.2, 0.75
 
 MATCH = T.ArrayType(
@@ -48,7 +52,10 @@ def shingles_held(part: np.ndarray, passage: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Scaled BM25 scores by word and item, and their greatest values by word and block."""
+    """Scaled BM25 scores by word and item, and their greatest values by word and block.
+
+    Only the items' words are sent to other processes, which build the tables again.
+    """
 
     ids: list[int]
     questions: list[np.ndarray]
@@ -75,6 +82,9 @@ class ItemIndex:
             [i for i, _, _ in items], [q for _, q, _ in items], [a for _, _, a in items], words, scores, np.maximum.reduceat(scores, cuts, axis=1), int(lengths.max()),
         )
 
+    def __reduce__(self) -> tuple:
+        return ItemIndex.build, (list(zip(self.ids, self.questions, self.answers, strict=True)),)
+
     def matches(self, text: np.ndarray) -> list[tuple[int, float, float, float]]:
         """The items that passages of a text (word hashes) hold, with their best scores and overlaps."""
         at = np.minimum(np.searchsorted(self.words, text), len(self.words) - 1)
@@ -119,32 +129,78 @@ def split_items(items: DataFrame) -> DataFrame:
     )
 
 
-def build_indexes(items: DataFrame) -> list[ItemIndex]:
-    """Indexes of ``items`` (item_id, question, answer), each of ``ITEMS_PER_INDEX`` items at most.
+def build_indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of ``items`` (item_id, question, answer) one by one, each within the bounds on its size.
 
-    Items without words are left out; repeated item ids stay as they are.
+    An item too large for them has an index of its own. Items without words are left out;
+    repeated item ids stay as they are.
     """
     rows = items.select("item_id", word_hashes(F.col("question")).alias("q"), word_hashes(F.col("answer")).alias("a"))
-    loaded = [(r.item_id, np.array(r.q, np.int64), np.array(r.a, np.int64)) for r in rows.where("size(q) + size(a) > 0").orderBy("item_id").toLocalIterator()]
-    return [ItemIndex.build(loaded[i : i + ITEMS_PER_INDEX]) for i in range(0, len(loaded), ITEMS_PER_INDEX)]
-
-
-def benchmark_matches(text: Column, indexes: list[ItemIndex]) -> Column:
+    group: list[tuple[int, np.ndarray, np.ndarray]] = []
+    words: set[int] = set()
+    for r in rows.where("size(q) + size(a) > 0").orderBy("item_id").toLocalIterator():
+        own = {*r.q, *r.a}
+        if group and (len(group) == ITEMS_PER_INDEX or (len(words) + len(own - words)) * (len(group) + 1) > CELLS_PER_INDEX):
+            yield ItemIndex.build(group)
+            group, words = [], set()
+        group.append((r.item_id, np.array(r.q, np.int64), np.array(r.a, np.int64)))
+        words |= own
+    if group:
+        yield ItemIndex.build(group)
+
+
+def benchmark_matches(text: Column, indexes: Iterable[ItemIndex]) -> Column:
     """The items a text holds: an array of item_id, score, question_overlap, answer_overlap.
 
-    Empty for NULL and empty texts, and without items.
+    Empty for NULL and empty texts, and without items. Every task holds all of ``indexes``.
     """
+    held = list(indexes)
 
     @F.pandas_udf(MATCH)
     def matches(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in words:
-            yield pd.Series([[m for index in indexes for m in index.matches(w)] for w in batch], dtype=object)
+            yield pd.Series([[m for index in held for m in index.matches(w)] for w in batch], dtype=object)
 
     return matches(word_hashes(text))
 
 
+def stored_passes(items: DataFrame, search: Callable[[list[ItemIndex]], DataFrame]) -> tuple[list[DataFrame], list[ItemIndex]]:
+    """Run ``search`` with one index of ``items`` after another, storing each result; the last index is left to the caller.
+
+    A benchmark of one index is thus searched without storing anything; one without items leaves no index.
+    """
+    stored: list[DataFrame] = []
+    last: list[ItemIndex] = []
+    for index in build_indexes(items):
+        if last:
+            stored.append(materialized(search(last)))
+        last = [index]
+    return stored, last
+
+
+def matching_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Every document of ``docs`` (doc_id, text) that holds an item, once per item, with score and overlaps."""
+
+    def search(indexes: list[ItemIndex]) -> DataFrame:
+        return docs.select("doc_id", F.inline(benchmark_matches(F.col("text"), indexes)))
+
+    stored, last = stored_passes(items, search)
+    return reduce(DataFrame.union, stored, search(last))
+
+
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no item. Texts found earlier are known by their digest, so ids may repeat or be NULL."""
+    digest, held = F.sha2("text", 256), F.col("held_digest")
+
+    def holds(indexes: list[ItemIndex]) -> Column:
+        return F.size(benchmark_matches(F.col("text"), indexes)) > 0
+
+    stored, last = stored_passes(items, lambda indexes: docs.where(holds(indexes)).select(digest.alias("held_digest")).distinct())
+    kept = docs.where(~holds(last))
+    return kept.join(reduce(DataFrame.union, stored), digest == held, "left_anti") if stored else kept
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, once per item, with score and overlaps."""
     docs = read_table(spark, source_dir, "documents")
-    indexes = build_indexes(split_items(read_table(spark, source_dir, "benchmark")))
-    return docs.select("doc_id", F.inline(benchmark_matches(F.col("text"), indexes)))
+    return matching_documents(docs, split_items(read_table(spark, source_dir, "benchmark")))

@@ -5,6 +5,7 @@ All texts, pages and chat turns here are made up for the tests.
 
 from __future__ import annotations
 
+import pickle
 import random
 from collections import Counter
 
@@ -223,6 +224,24 @@ def test_benchmark_items_are_found_in_any_passage(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in range(40)), (54, 42)]
 
 
+@pytest.mark.parametrize("bound,value", [("ITEMS_PER_INDEX", 5), ("CELLS_PER_INDEX", 900)])
+def test_large_benchmarks_are_searched_one_index_at_a_time(spark, monkeypatch, bound, value):
+    rng = random.Random(7)
+    texts = [" ".join(words(rng, 30)) for _ in range(16)]
+    items = decontaminate.split_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    docs = spark.createDataFrame([(i, f"before {t} after", "") for i, t in enumerate(texts)] + [(None, texts[0], ""), (None, "clean", ""), (3, "clean", ""), (4, None, "")], DOCS)
+    monkeypatch.setattr(decontaminate, bound, value)
+    search, used = decontaminate.benchmark_matches, []
+    monkeypatch.setattr(decontaminate, "benchmark_matches", lambda text, indexes: used.append(len(indexes)) or search(text, indexes))
+    found = decontaminate.matching_documents(docs, items).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.item_id) for r in found) == [(-1, 0), *((i, i) for i in range(16))]
+    kept = decontaminate.without_items(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "clean"), (3, "clean"), (4, "")]
+    assert len(used) >= 8 and set(used) == {1}
+    index = next(iter(decontaminate.build_indexes(items)))
+    assert len(index.ids) <= 5 and len(pickle.dumps(index)) < 20_000
+
+
 def test_archives_read_back_exactly(spark):
     pages = [(3, "http://a/x y", "<p>é</p>" * 2000), (1, None, "<p>é</p>" * 2000), (2, "http://b", None), (5, "http://c", ""), (4, "http://d", "\r\n\r\nWARC/1.1\r\n")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
