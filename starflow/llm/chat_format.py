@@ -100,11 +100,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         said = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode("utf-8", "surrogatepass"))
         rows.append((conv, len(turns), said.hexdigest(), loss_chars, loss.hexdigest(), chars, count))
 
-    names = [f.split()[0] for f in CONVERSATIONS.split(", ")]
+    fields = [f.split() for f in CONVERSATIONS.split(", ")]
+    names, schema = [name for name, _ in fields], pa.schema([(name, pa.int64() if kind == "long" else pa.string()) for name, kind in fields])
     for b in batches:
         for conv_id, text, start, end in zip(*(b[c].to_pylist() for c in ("conv_id", "text", "reply_start", "reply_end")), strict=True):
             if conv_id != conv:
-                if conv is not None:
+                if count:
                     close()
                 conv, chars, count, loss_chars, loss = conv_id, 0, 0, 0, hashlib.sha256()
             last, chars, count = text, chars + len(text), count + 1
@@ -113,11 +114,11 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 loss_chars += len(reply)
                 loss.update(reply.encode("utf-8", "surrogatepass"))
         if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows])
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=schema)
             rows.clear()
-    if conv is not None:
+    if count:
         close()
-        yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows])
+        yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=schema)
 
 
 def summarize_examples(examples: DataFrame) -> DataFrame:

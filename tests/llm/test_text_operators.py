@@ -161,6 +161,16 @@ def test_main_text_of_pages():
     assert [html_extract.main_text(x) for x in (None, "", "<p", "<!-- ", "<script>")] [:2] == ["", ""]
 
 
+@pytest.mark.parametrize("ids", [[None], [None, 1]])
+def test_turns_without_a_conversation_id_are_reported(spark, ids):
+    # Made up for the test.
+    turns = [(i, n, role, "hello") for i in ids for n, role in enumerate(["user", "assistant", "user"])]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = chat_format.summarize_examples(chat_format.reply_examples(frame).coalesce(1)).collect()
+    assert {(r.conv_id, r.n_turns, r.loss_chars, r.examples) for r in got} == {(i, 3, 5, 2) for i in ids}
+    assert len(got) == len(ids)
+
+
 def test_layout_words_do_not_hide_an_article():
     long = "A sentence that is long enough to count as running text, with a comma and an end."
     replies = f"<div id=comments class=comments-area><article class=comment-body><p>{long} says a reader</p></article></div>"
