@@ -7,41 +7,30 @@ cell; a text keeps the points whose cell its count reaches, and each slot keeps
 Two texts then agree in a slot with a probability equal to their weighted Jaccard similarity.
 
 Equal texts are merged first. Bands of slots bring similar texts into shared buckets, and
-their exact multiset overlap is checked. Each text first meets one hub, the text that most
-others share buckets with. Only texts of a bucket that are then still in different classes
-are compared with each other, and of those not the ones whose distances from the same hub
-differ too much for them to be alike (the distance is a metric), nor those with too many
-shingles that no other text has, nor those whose signatures are clearly too different. So a
-large group of copies doesn't become all its pairs.
+their exact multiset overlap is checked. How that is done without comparing all pairs of a
+bucket is described in ``set_links``, so a large group of copies doesn't become all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow.llm.common import materialized, read_table, word_hashes
 from starflow.llm.graph import connected_components
 from starflow.llm.hashing import mix, shingles
+from starflow.llm.set_links import shared_buckets, similar_links
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At least one of 32 bands of 8 slots agrees with probability 0.997 at a similarity of 0.8, 0.12 at 0.5.
 BANDS, SLOTS_PER_BAND = 32, 8
-# Bags of shingles up to this size in total are sent to all executors; larger ones are shuffled.
-BROADCAST_BYTES = 16_000_000
 SLOTS = BANDS * SLOTS_PER_BAND
-LANES = SLOTS // 64
-# So many bits of every slot are kept. Pairs are not compared if their slots agree so many standard
-# deviations less often than at the least similarity, which costs one link in 30,000.
-SLOT_BITS = 4
-SURE_DEVIATIONS = 4.0
 
 
 def bag_signature(words: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -88,17 +77,15 @@ def _add_points(first: np.ndarray, elements: np.ndarray, counts: np.ndarray, bel
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def band_keys(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """One key per band of a text's signature, then some bits of each slot, packed into longs; none for an empty text."""
+    """One key per band of a text's signature; none for an empty text."""
     for batch in words:
         keys = []
         for w in batch:
             s = bag_signature(w).view(np.uint64).reshape(-1, SLOTS_PER_BAND)
-            planes = mix(s).ravel() >> np.arange(SLOT_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
-            bits = np.packbits(planes.astype(np.uint8), axis=1).view(np.int64).ravel()
             h = np.arange(len(s), dtype=np.uint64)
             for slot in s.T:
                 h = mix(h + slot)
-            keys.append(np.append(h.view(np.int64), bits))
+            keys.append(h.view(np.int64))
         yield pd.Series(keys)
 
 
@@ -115,38 +102,6 @@ def bag_units(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(units)
 
 
-def _unequal_slots(x: Column, y: Column, lane: int) -> Column:
-    """A long with a bit set for each slot of 64 whose kept bits differ."""
-    differ = [x[p * LANES + lane].bitwiseXOR(y[p * LANES + lane]) for p in range(SLOT_BITS)]
-    return reduce(Column.bitwiseOR, differ)
-
-
-def with_similarity(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the share of units that both bags hold as ``alike``."""
-    rows = pairs.join(units.select(F.col("rep").alias("a"), F.col("units").alias("ua")), "a").join(
-        units.select(F.col("rep").alias("b"), F.col("units").alias("ub")), "b"
-    )
-    shared = F.size(F.array_intersect("ua", "ub"))
-    return rows.select("a", "b", (shared / (F.size("ua") + F.size("ub") - shared)).alias("alike"))
-
-
-def shared_units(reps: DataFrame, units: DataFrame, least: float) -> DataFrame:
-    """How many units (``size``) each text has and how many of them (``shared``) another of ``reps`` has too.
-
-    Texts that share too few to be ``least`` alike to any other are left out.
-    """
-    bags = reps.join(units, "rep")
-    holders = bags.select("rep", F.explode("units").alias("unit")).groupBy("unit").agg(
-        F.count("*").alias("n"), F.min("rep").alias("rep")
-    )
-    own = holders.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
-    return (
-        bags.select("rep", F.size("units").alias("size")).join(own, "rep", "left")
-        .select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
-        .where(F.col("shared") >= least * F.col("size"))
-    )
-
-
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of each of ``docs`` (doc_id, text): doc_id, class_id (the least doc_id of the class).
 
@@ -163,49 +118,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"))
     buckets = (
         signed.join(texts.select("rep"), F.col("doc_id") == F.col("rep"), "left_semi")
-        .select(F.col("doc_id").alias("rep"), F.explode(F.slice("bands", 1, BANDS)).alias("bucket"))
+        .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     )
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialized(buckets.join(shared, "bucket"))
-    candidates = members.select("rep").distinct()
-    units = materialized(
-        docs.join(candidates, F.col("doc_id") == F.col("rep"), "left_semi").select(
-            F.col("doc_id").alias("rep"), bag_units(words).alias("units")
+    members = shared_buckets(buckets)
+    candidates = members.select("node").distinct()
+    bags = materialized(
+        docs.join(candidates, F.col("doc_id") == F.col("node"), "left_semi").select(
+            F.col("doc_id").alias("node"), bag_units(words).alias("units")
         )
     )
-    if 8 * (units.agg(F.sum(F.size("units"))).first()[0] or 0) <= BROADCAST_BYTES:
-        units = F.broadcast(units)
-    least = similarity - 1e-9
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
-    central = members.join(sizes, "bucket").groupBy("rep").agg(F.sum("n").alias("met"))
-    ranked = members.join(central, "rep").select("bucket", "rep", F.struct("met", "rep").alias("rank"))
-    hubs = ranked.groupBy("bucket").agg(F.max("rank").alias("hub"))
-    meeting = ranked.join(hubs, "bucket").groupBy(F.col("rep").alias("a")).agg(F.max("hub")["rep"].alias("b"))
-    met = materialized(with_similarity(meeting, units))
-    links = met.where(F.col("alike") >= least).select("a", "b")
-    joined = connected_components(links)
-
-    known = members.join(met, F.col("rep") == F.col("a")).join(joined, F.col("rep") == F.col("node"), "left")
-    keys, bits = F.slice("bands", 1, BANDS).alias("keys"), F.slice("bands", BANDS + 1, SLOT_BITS * LANES).alias("bits")
-    known = known.join(signed.select("doc_id", keys, bits), F.col("rep") == F.col("doc_id"))
-    placed = known.select("bucket", "rep", F.coalesce("component", "rep").alias("class"), F.col("b").alias("hub"), "alike", "keys", "bits")
-    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-    open_ = materialized(placed.join(shared_units(placed.select("rep").distinct(), units, least), "rep"))
-    x, y = open_.alias("x"), open_.alias("y")
-    too_far = (F.col("x.hub") == F.col("y.hub")) & (F.abs(F.col("x.alike") - F.col("y.alike")) > 1 - least)
-    differ = sum((F.bit_count(_unequal_slots(F.col("x.bits"), F.col("y.bits"), i)) for i in range(LANES)), F.lit(0))
-    expected = (1 - similarity) * (1 - 0.5**SLOT_BITS)
-    too_far |= differ > SLOTS * expected + SURE_DEVIATIONS * (SLOTS * expected * (1 - expected)) ** 0.5
-    # Two bags of m and n units that are s alike have s / (1 + s) * (m + n) in common.
-    needed = (F.col("x.size") + F.col("y.size")) * (least / (1 + least))
-    too_far |= F.least("x.shared", "y.shared") < needed
-    # Two texts that share several buckets are compared in the first of them.
-    here = F.array_intersect("x.keys", "y.keys")[0] == F.col("x.bucket")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class")) & ~too_far & here)
-    pairs = rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-    more = with_similarity(pairs, units).where(F.col("alike") >= least).select("a", "b")
-    joined = connected_components(links.union(more))
+    joined = connected_components(similar_links(members, bags, similarity))
     return (
         signed.select("doc_id", "k1", "k2").join(texts, ["k1", "k2"])
         .join(joined, F.col("rep") == F.col("node"), "left")
