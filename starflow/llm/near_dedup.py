@@ -25,6 +25,7 @@ from starflow.llm.common import materialized, read_table, word_hashes
 from starflow.llm.graph import connected_components
 from starflow.llm.hashing import mix, shingles
 from starflow.llm.set_links import shared_buckets, similar_links
+from starflow.session import broadcast_if_bounded
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -121,7 +122,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     )
     members = shared_buckets(buckets)
-    candidates = members.select("node").distinct()
+    candidates = broadcast_if_bounded(materialized(members.select("node").distinct()))
     bags = materialized(
         docs.join(candidates, F.col("doc_id") == F.col("node"), "left_semi").select(
             F.col("doc_id").alias("node"), bag_units(words).alias("units")

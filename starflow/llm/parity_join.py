@@ -20,6 +20,7 @@ from starflow.llm.common import materialized, read_table, text_or_empty
 from starflow.llm.graph import connected_components
 from starflow.llm.hashing import mix, shingles
 from starflow.llm.set_links import SLACK, shared_buckets, similar_links
+from starflow.session import broadcast_if_bounded
 
 SHINGLE_WORDS = 3
 SIMILARITY = 0.9
@@ -99,13 +100,16 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, shingle_w
     )
     filled = signed.where("n > 0")
     sets = materialized(
-        filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("least"), F.min("row").alias("row"), F.first("keys").alias("keys"))
+        filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("least"), F.min("row").alias("row"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = shared_buckets(sets.select("node", F.explode("keys").alias("bucket")))
-    chosen = sets.join(members.select("node").distinct(), "node").select("row", "node")
+    # One row of each set stands for all of them.
+    buckets = filled.select("row", "keys").join(sets.select("row", "node"), "row").select("node", F.explode("keys").alias("bucket"))
+    members = shared_buckets(buckets)
+    chosen = materialized(sets.join(members.select("node").distinct(), "node").select("row", "node"))
     bags = materialized(
-        docs.select(row_key.alias("row"), "text").join(chosen, "row").select("node", _tokens(shingle_words)(words).alias("units"))
+        docs.select(row_key.alias("row"), "text").join(broadcast_if_bounded(chosen), "row")
+        .select("node", _tokens(shingle_words)(words).alias("units"))
     )
     joined = connected_components(similar_links(members, bags, similarity))
     least = joined.join(sets, "node").groupBy("component").agg(F.min("least").alias("component_id"))

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from starflow.llm.common import materialized
 from starflow.llm.graph import connected_components
+from starflow.session import broadcast_if_bounded
 
 # Guards the bounds against rounding.
 SLACK = 1e-9
+# Up to so many members of one hub are compared with each other directly, which is cheaper than
+# listing their differences.
+FEW = 8
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets`` (bucket, node) whose bucket has several nodes, with their number ``n``."""
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return materialized(buckets.join(sizes, "bucket"))
+    sizes = materialized(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    return materialized(buckets.join(broadcast_if_bounded(sizes), "bucket"))
 
 
 def differences(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -55,30 +59,43 @@ def similar_links(members: DataFrame, bags: DataFrame, similarity: float) -> Dat
 
 def _open_pairs(met: DataFrame, joined: DataFrame, allowed: float) -> DataFrame:
     """Pairs of one hub's members that are in different classes and may still be similar."""
-    placed = met.join(joined, F.col("a") == F.col("node"), "left").select(
-        "a", "b", "size_a", "size_b", "near", "apart", F.size("apart").alias("d"), F.coalesce("component", "a").alias("class")
+    placed = met.join(joined, F.col("a") == F.col("node"), "left").withColumn("class", F.coalesce("component", "a"))
+    hubs = materialized(
+        placed.groupBy("b").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low != high").select("b", (F.col("n") <= FEW).alias("few"))
+    )
+    placed = placed.join(broadcast_if_bounded(hubs), "b")
+    few = placed.where("few").select("a", "b", "class")
+    x, y = few.alias("x"), few.alias("y")
+    direct = x.join(y, _same("b") & (F.col("x.class") != F.col("y.class")) & (F.col("x.a") < F.col("y.a")))
+    listed = _pairs_by_differences(placed.where("not few"), allowed)
+    return direct.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).union(listed).distinct()
+
+
+def _pairs_by_differences(placed: DataFrame, allowed: float) -> DataFrame:
+    """Pairs of members of one hub that share so rare a difference from it that they may be similar."""
+    # Two members share at least half the sum of their ``excess`` in differences if they are similar.
+    excess = F.size("apart") - allowed * F.col("size_a")
+    # One of two members in different classes is far from the hub. The other then shares over half of its
+    # own differences with it, so the first unit they share is in its rarer half.
+    half = (F.size("apart") - allowed * (F.col("size_a") - F.col("size_b"))) / 2
+    units = placed.select(
+        "a", "b", "class", "near", excess.alias("excess"), half.alias("half"), F.explode("apart").alias("unit")
     )
-    mixed = placed.groupBy("b").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    units = placed.join(mixed.select("b"), "b", "left_semi").withColumn("unit", F.explode("apart")).drop("apart")
     common = units.groupBy("b", "unit").agg(F.count("*").alias("n")).where("n > 1")
     # In one order for all members of a hub, from rare to frequent: how many units follow, this one included.
     order = Window.partitionBy("a", "b").orderBy(F.desc("n"), F.desc("unit"))
-    ranked = materialized(units.join(common, ["b", "unit"]).withColumn("after", F.row_number().over(order)).drop("n"))
-    # One of two members in different classes is far from the hub. The other then shares over half of its
-    # own differences with it, so the first unit they share is in the rarer half.
-    half = (F.col("d") - allowed * (F.col("size_a") - F.col("size_b"))) / 2
-    x, y = ranked.where(F.col("after") > half - SLACK).alias("x"), ranked.where("not near").alias("y")
-    return x.join(y, _same("b") & _same("unit") & _may_link(allowed)).select(
-        F.col("x.a").alias("a"), F.col("y.a").alias("b")
-    ).distinct()
+    ranked = units.join(common, ["b", "unit"]).withColumn("after", F.row_number().over(order))
+    rare = F.col("after") > F.col("half") - SLACK
+    ranked = materialized(ranked.where(rare | ~F.col("near")).select("a", "b", "unit", "class", "near", "excess", "after", rare.alias("rare")))
+    x, y = ranked.where("rare").alias("x"), ranked.where("not near").alias("y")
+    needed = (F.col("x.excess") + F.col("y.excess")) / 2
+    enough = F.least("x.after", "y.after") >= needed - SLACK
+    # Pairs of two far members are taken once.
+    once = F.col("x.near") | (F.col("x.a") < F.col("y.a"))
+    pairs = x.join(y, _same("b") & _same("unit") & ~_same("class") & once & enough)
+    return pairs.select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
 
 
 def _same(column: str) -> Column:
     return F.col(f"x.{column}") == F.col(f"y.{column}")
-
-
-def _may_link(allowed: float) -> Column:
-    """Whether enough units follow the shared one on both sides; pairs of two far members are taken once."""
-    needed = (F.col("x.d") + F.col("y.d") - allowed * (F.col("x.size_a") + F.col("y.size_a"))) / 2
-    once = F.col("x.near") | (F.col("x.a") < F.col("y.a"))
-    return ~_same("class") & once & (F.least("x.after", "y.after") >= needed - SLACK)
