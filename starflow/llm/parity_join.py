@@ -26,6 +26,8 @@ SHINGLE_WORDS = 3
 SIMILARITY = 0.9
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
+# A block with so few bits set says little: unrelated sets often agree in it. This share of blocks is like that.
+POOR_BITS, POOR_SHARE = 2, 0.02
 
 
 def word_ids(text: Column) -> Column:
@@ -47,7 +49,9 @@ def block_keys(tokens: np.ndarray, similarity: float) -> np.ndarray:
     """Keys of the sketch blocks of a set, one of which it shares with every set that is similar but not equal.
 
     Similar sets lie in the same size band or in neighbouring ones, so a set is entered in its own
-    band and the next. Bands whose similar sets are always equal have no keys.
+    band and the next. Bands whose similar sets are always equal have no keys. A sketch has some
+    spare blocks, so similar sets agree in more than one. If at most the spare ones have few bits
+    set, those are left out, as one of the others then agrees too.
     """
     width = max(1 / similarity, 1.05) * (1 + 1e-6)
     band, keys = int(math.log(len(tokens)) / math.log(width)), [np.zeros(0, np.uint64)]
@@ -55,8 +59,13 @@ def block_keys(tokens: np.ndarray, similarity: float) -> np.ndarray:
         largest = math.ceil(width ** (b + 1))
         apart = math.floor((1 - similarity + SLACK) / (1 + similarity - SLACK) * 2 * largest)
         if apart:
-            at = np.arange(apart + 1, dtype=np.uint64) + (np.uint64(b) << np.uint64(40))
-            keys.append(mix(parity_blocks(tokens, apart + 1) + mix(at)))
+            expected = POOR_SHARE * (apart + 1)
+            spare = round(expected + 2 * math.sqrt(expected))
+            sketch = parity_blocks(tokens, apart + 1 + spare)
+            at = np.arange(len(sketch), dtype=np.uint64) + (np.uint64(b) << np.uint64(40))
+            rich = np.bitwise_count(sketch) > POOR_BITS
+            keep = rich if (~rich).sum() <= spare else slice(None)
+            keys.append(mix(sketch + mix(at))[keep])
     return np.concatenate(keys)
 
 
@@ -104,7 +113,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, shingle_w
         .withColumn("node", F.monotonically_increasing_id())
     )
     # One row of each set stands for all of them.
-    buckets = filled.select("row", "keys").join(sets.select("row", "node"), "row").select("node", F.explode("keys").alias("bucket"))
+    first = broadcast_if_bounded(sets.select("row", "node"))
+    buckets = filled.select("row", "keys").join(first, "row").select("node", F.explode("keys").alias("bucket"))
     members = shared_buckets(buckets)
     chosen = materialized(sets.join(members.select("node").distinct(), "node").select("row", "node"))
     bags = materialized(

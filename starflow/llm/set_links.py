@@ -65,9 +65,11 @@ def _open_pairs(met: DataFrame, joined: DataFrame, allowed: float) -> DataFrame:
         .where("low != high").select("b", (F.col("n") <= FEW).alias("few"))
     )
     placed = placed.join(broadcast_if_bounded(hubs), "b")
-    few = placed.where("few").select("a", "b", "class")
+    few = placed.where("few").select("a", "b", "class", "size_a", F.size("apart").alias("d"))
     x, y = few.alias("x"), few.alias("y")
-    direct = x.join(y, _same("b") & (F.col("x.class") != F.col("y.class")) & (F.col("x.a") < F.col("y.a")))
+    # Two sets are at least as far from each other as their distances from the hub differ.
+    reach = F.abs(F.col("x.d") - F.col("y.d")) <= allowed * (F.col("x.size_a") + F.col("y.size_a"))
+    direct = x.join(y, _same("b") & ~_same("class") & (F.col("x.a") < F.col("y.a")) & reach)
     listed = _pairs_by_differences(placed.where("not few"), allowed)
     return direct.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).union(listed).distinct()
 
@@ -79,15 +81,18 @@ def _pairs_by_differences(placed: DataFrame, allowed: float) -> DataFrame:
     # One of two members in different classes is far from the hub. The other then shares over half of its
     # own differences with it, so the first unit they share is in its rarer half.
     half = (F.size("apart") - allowed * (F.col("size_a") - F.col("size_b"))) / 2
+    # The far one shares at least this many, even with a member that hardly differs from the hub.
+    least = (excess - allowed * F.col("size_a") * (1 + allowed) / (1 - allowed)) / 2
     units = placed.select(
-        "a", "b", "class", "near", excess.alias("excess"), half.alias("half"), F.explode("apart").alias("unit")
+        "a", "b", "class", "near", excess.alias("excess"), half.alias("half"), least.alias("least"), F.explode("apart").alias("unit")
     )
     common = units.groupBy("b", "unit").agg(F.count("*").alias("n")).where("n > 1")
     # In one order for all members of a hub, from rare to frequent: how many units follow, this one included.
     order = Window.partitionBy("a", "b").orderBy(F.desc("n"), F.desc("unit"))
     ranked = units.join(common, ["b", "unit"]).withColumn("after", F.row_number().over(order))
     rare = F.col("after") > F.col("half") - SLACK
-    ranked = materialized(ranked.where(rare | ~F.col("near")).select("a", "b", "unit", "class", "near", "excess", "after", rare.alias("rare")))
+    far = ~F.col("near") & (F.col("after") >= F.col("least") - SLACK)
+    ranked = materialized(ranked.where(rare | far).select("a", "b", "unit", "class", "near", "excess", "after", rare.alias("rare")))
     x, y = ranked.where("rare").alias("x"), ranked.where("not near").alias("y")
     needed = (F.col("x.excess") + F.col("y.excess")) / 2
     enough = F.least("x.after", "y.after") >= needed - SLACK
