@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from starflow.session import bounded_lookup
 
+# The dimension member that stands for missing and unknown codes. No trip is loaded under it.
+UNKNOWN_ID = -1
+
 
 @dataclass
 class Lookups:
@@ -31,7 +34,7 @@ class Lookups:
 
 def _ids(df: DataFrame, id_col: str, as_col: str) -> DataFrame:
     # Semi-joins only test existence, so the ids need no de-duplication (and no shuffle).
-    return df.select(F.col(id_col).alias(as_col)).where(F.col(as_col).isNotNull())
+    return df.select(F.col(id_col).alias(as_col)).where(F.col(as_col) != UNKNOWN_ID)
 
 
 def resolve_codes(trips: DataFrame, lookups: Lookups) -> DataFrame:
@@ -60,6 +63,18 @@ def code_problems(trips: DataFrame, lookups: Lookups) -> DataFrame:
     return out
 
 
+def with_unknown_codes(trips: DataFrame, lookups: Lookups) -> DataFrame:
+    """``trips`` with each missing or unknown code replaced by the id of the 'Unknown' member."""
+    codes = {
+        "pickup_location_id": "bad_pickup_zone",
+        "dropoff_location_id": "bad_dropoff_zone",
+        "payment_type": "bad_payment",
+        "rate_code_id": "bad_rate",
+    }
+    known = {c: F.when(F.col(bad), UNKNOWN_ID).otherwise(F.col(c)) for c, bad in codes.items()}
+    return code_problems(trips, lookups).withColumns(known).drop(*codes.values())
+
+
 def any_code_problem() -> Column:
     return F.col("bad_pickup_zone") | F.col("bad_dropoff_zone") | F.col("bad_payment") | F.col("bad_rate")
 

@@ -118,8 +118,9 @@ def load_file(wh: Warehouse, files: DataFrame, file_id: int, year: int = DEFAULT
             raise LoadError(f"{fault['source_file']}: {fault['reason']}")
         return landed
 
-    entry = load_month(wh, lines, None, year, about["load_month"], about["source_file"], **options)
-    return entry | {"file_id": file_id, "load_year": about["load_year"]}
+    label = {"label_year": about["load_year"]} | options
+    entry = load_month(wh, lines, None, year, about["load_month"], about["source_file"], **label)
+    return entry | {"file_id": file_id}
 
 
 def _entries(spark: SparkSession, entries: list[dict]) -> DataFrame:

@@ -13,7 +13,8 @@ only the months present in its batch:
 
 Checks that make a load fail (an empty lookup, a file that did not land while the
 manifest declares lines, a field too wide for stage) all run before anything is
-written to the calendar or the fact.
+written to the calendar or the fact. What a load writes there is seen only once it is
+logged as a success, so an error or a stop at any later step leaves no trip or minute either.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -168,7 +170,7 @@ def silver_months(wh: Warehouse) -> tuple[list[int], list[int]]:
     return pickups, both
 
 
-def load_calendar(wh: Warehouse, months: list[int] | None = None) -> None:
+def load_calendar(wh: Warehouse, months: list[int] | None = None, load_id: int | None = None) -> None:
     """Add every minute at which a silver trip starts or ends, unless stored.
 
     ``months`` (``yyyyMM``), when given, bounds the stored partitions the anti-join reads
@@ -182,7 +184,16 @@ def load_calendar(wh: Warehouse, months: list[int] | None = None) -> None:
     stored = (stored_all if months is None else wh.read_months("dim_datetime", months)).select("datetime_id", MONTH_PARTITION)
     new = minutes.join(stored, ["datetime_id", MONTH_PARTITION], "left_anti")
     # A month holds at most 44,640 minutes, so each load writes one file per month touched.
-    wh.append("dim_datetime", new.repartition(MONTH_PARTITION))
+    wh.append("dim_datetime", new.repartition(MONTH_PARTITION).withColumn("load_id", F.lit(load_id).cast("long")))
+
+
+def fact_totals(wh: Warehouse) -> tuple[int, int]:
+    """The highest trip id ever given, and the number of trips in the fact."""
+    seen = wh.read("fact_trip").agg(F.max("trip_id").alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    top = seen["top"]
+    if wh.replaced_loads():
+        top = wh.read("fact_trip", with_replaced=True).agg(F.max("trip_id")).first()[0]
+    return int(top or 0), int(seen["rows"])
 
 
 def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, months: list[int] | None = None) -> FactLoadResult:
@@ -197,13 +208,13 @@ def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, month
     candidates = fact_rows(resolve_codes(dedup_trips(wh.read("silver")), lookups))
     stored_keys = wh.read_months("fact_trip", months).select("trip_key", FACT_PARTITION)
     new = candidates.join(stored_keys, ["trip_key", FACT_PARTITION], "left_anti")
-    before = wh.read("fact_trip").agg(F.max("trip_id").alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    top, rows = fact_totals(wh)
     path = new_work_dir(wh.spark, "fact-new")
     new.write.parquet(path)
     staged = wh.spark.read.schema(new.schema).parquet(path)
     offsets, inserted, gained = bucket_offsets(staged, "trip_key", group=FACT_PARTITION)
     if inserted:
-        numbered = number_rows(staged, "trip_key", "trip_id", int(before["top"] or 0), offsets)
+        numbered = number_rows(staged, "trip_key", "trip_id", top, offsets)
         # Files of about ROWS_PER_FILE rows per pickup month: the month and a hash of the key
         # spread a large month over many tasks instead of one.
         spread = max(1, inserted // ROWS_PER_FILE)
@@ -212,7 +223,7 @@ def load_fact(wh: Warehouse, lookups: Lookups, load_id: int | None = None, month
         )
         wh.append("fact_trip", shaped.withColumn("load_id", F.lit(load_id).cast("long")))
     delete_own_path(wh.spark, path)
-    return FactLoadResult(inserted, int(before["rows"]) + inserted, months, gained)
+    return FactLoadResult(inserted, rows + inserted, months, gained)
 
 
 def build_summary(wh: Warehouse) -> DataFrame:
@@ -260,7 +271,7 @@ def load_month(
     clock: audit.Clock = audit.wall_clock,
     lookups: Lookups | None = None,
     load_id: int | None = None,
-    opened: bool = False,
+    label_year: int | None = None,
 ) -> dict:
     """One logged incremental load of one landed file. Errors are recorded, not raised.
 
@@ -268,12 +279,12 @@ def load_month(
     file that can't be read is a failed load. Without a ``manifest`` a file may be empty.
     ``lookups`` may pass dimensions already checked in the same run, and ``load_id`` an id
     the caller knows to be above every logged one (a run that logs loads one after another).
-    ``opened`` says that the caller has already logged the attempt as RUNNING.
+    ``label_year`` is the year the file is labelled with, if trips of another ``year`` are loaded.
     Returns the attempt's log entry as a dict with the columns of ``schemas.LOAD_ENTRY``.
     """
     load_id = load_id or audit.next_load_id(wh)
-    if not opened:
-        audit.append_event(wh, load_id, 1, year, month, "RUNNING", 0, 0, clock(), source_file, None)
+    label_year = label_year or year
+    audit.append_event(wh, load_id, 1, label_year, month, "RUNNING", 0, 0, clock(), source_file, None)
     try:
         lookups = lookups or warehouse_lookups(wh)
         lines = file_lines(landing() if callable(landing) else landing, [source_file])
@@ -284,19 +295,21 @@ def load_month(
                 raise LoadError(f"{source_file} has no landed lines but its delivery declares {declared}")
         clean_stage(wh, year)
         pickup_months, all_months = silver_months(wh)
-        # The fact goes first: if it fails, no minute has been added to the calendar.
+        wh.hide([load_id])
         result = load_fact(wh, lookups, load_id, pickup_months)
-        load_calendar(wh, all_months)
+        load_calendar(wh, all_months, load_id)
         status, rows_loaded, inserted, error = "SUCCESS", result.fact_rows, result.inserted, None
         gained = result.gained_months
     except Exception as exc:  # the log records any failure of the load
         status, rows_loaded, inserted, error = "FAILED", 0, 0, (str(exc).strip() or type(exc).__name__)
         gained = []
     closed_at = clock()
-    audit.append_event(wh, load_id, 2, year, month, status, rows_loaded, inserted, closed_at, source_file, error)
+    audit.append_event(wh, load_id, 2, label_year, month, status, rows_loaded, inserted, closed_at, source_file, error)
+    if status == "SUCCESS":
+        wh.publish([load_id])
     return {
         "load_id": load_id,
-        "load_year": year,
+        "load_year": label_year,
         "load_month": month,
         "status": status,
         "rows_loaded": int(rows_loaded),
@@ -657,8 +670,8 @@ def backfill_at_once(
     end in the same state as after the file-by-file run.
 
     All attempts are logged as RUNNING before any work, which also keeps their ids from
-    being used again after a stop. If the shared pass fails, the files are loaded one by one
-    under the same ids, so an error fails only its own file.
+    being used again after a stop. If the shared pass fails, its attempts are logged as failed and
+    the files are loaded one by one, so an error fails only its own file.
     """
     spark = wh.spark
     wh.init()
@@ -704,7 +717,8 @@ def backfill_at_once(
             errors[f] = None
     ok = [f for f in files if errors[f] is None]
 
-    before = wh.read("fact_trip").agg(F.max("trip_id").alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    top, rows_before = fact_totals(wh)
+    shared_ids = [first_id + i for i, (_, f) in enumerate(order) if errors[f] is None]
     inserted_by_seq: dict[int, int] = {}
     gained_by_seq: dict[int, list[int]] = {}
     if ok:
@@ -713,16 +727,18 @@ def backfill_at_once(
             # Listing the pickup months materializes the cached rows; calendar and fact then
             # read them as two concurrent jobs.
             months = _months(clean.select(minute_key_month(minute_key("pickup_datetime")).alias("m")), "m")
+            wh.hide(shared_ids)
             with ThreadPoolExecutor(max_workers=2) as pool:
-                calendar_done = pool.submit(load_calendar_from, wh, clean)
-                fact_done = pool.submit(
-                    _store_first_copies, wh, clean, lookups, first_seq, first_id, int(before["top"] or 0), months
-                )
+                calendar_done = pool.submit(load_calendar_from, wh, clean, shared_ids[0])
+                fact_done = pool.submit(_store_first_copies, wh, clean, lookups, first_seq, first_id, top, months)
                 calendar_done.result()
                 inserted_by_seq, gained_by_seq = fact_done.result()
-        except Exception:  # which file is at fault shows when each is loaded by itself
+        except Exception as exc:  # which file is at fault shows when each is loaded by itself
+            error, closed = f"the shared load failed: {exc}", clock()
+            failed = [(first_id + i, 2, year, m, "FAILED", 0, 0, closed, f, error) for i, (m, f) in enumerate(order)]
+            wh.append("etl_load_events", spark.createDataFrame(failed, schemas.LOAD_EVENTS))
             entries = [
-                load_month(wh, landing, manifest, year, m, f, clock, lookups, first_id + i, opened=True)
+                load_month(wh, landing, manifest, year, m, f, clock, lookups, first_id + len(order) + i)
                 for i, (m, f) in enumerate(order)
             ]
             build_summary(wh)
@@ -731,7 +747,7 @@ def backfill_at_once(
             clean.unpersist()
     _restore_stage_and_silver(wh, landing, order, errors, width_ok, lookup_error, year)
 
-    entries, running = [], int(before["rows"])
+    entries, running = [], rows_before
     events = []
     for i, (month, f) in enumerate(order):
         load_id = first_id + i
@@ -751,6 +767,7 @@ def backfill_at_once(
         )
     if events:
         wh.append("etl_load_events", spark.createDataFrame(events, schemas.LOAD_EVENTS))
+        wh.publish(shared_ids)
     build_summary(wh)
     return entries
 
@@ -770,11 +787,12 @@ def _width_message(label: str, widest: int) -> str:
     )
 
 
-def load_calendar_from(wh: Warehouse, clean: DataFrame) -> None:
+def load_calendar_from(wh: Warehouse, clean: DataFrame, load_id: int) -> None:
     """Add the minutes of ``clean`` rows that the calendar lacks."""
     minutes = calendar_rows(trip_minutes(clean))
     stored = wh.read("dim_datetime", with_partition=True).select("datetime_id", MONTH_PARTITION)
-    wh.append("dim_datetime", minutes.join(stored, ["datetime_id", MONTH_PARTITION], "left_anti").repartition(MONTH_PARTITION))
+    new = minutes.join(stored, ["datetime_id", MONTH_PARTITION], "left_anti").repartition(MONTH_PARTITION)
+    wh.append("dim_datetime", new.withColumn("load_id", F.lit(load_id).cast("long")))
 
 
 def _store_first_copies(
@@ -788,15 +806,30 @@ def _store_first_copies(
 ) -> tuple[dict[int, int], dict[int, list[int]]]:
     """Append, for every key not stored yet, the resolved survivor of the first file in load
     order that has one; return trips added and pickup months gained per load position."""
-    spark = wh.spark
-    seqs = spark.createDataFrame(
-        pa.table({"source_file": list(first_seq), "_seq": pa.array(list(first_seq.values()), pa.int32())})
+    first = first_copies(clean, lookups, load_positions(wh.spark, first_seq))
+    stored = wh.read_months("fact_trip", months).select("trip_key", FACT_PARTITION)
+    return store_numbered(wh, first.join(stored, ["trip_key", FACT_PARTITION], "left_anti"), first_id, top)
+
+
+def load_positions(spark: SparkSession, first_seq: dict[str, int]) -> DataFrame:
+    """The position ``_seq`` of each ``source_file`` in the order of loads."""
+    return spark.createDataFrame(
+        pa.table({"source_file": pa.array(list(first_seq), pa.string()), "_seq": pa.array(list(first_seq.values()), pa.int32())})
     )
+
+
+def first_copies(clean: DataFrame, lookups: Lookups, positions: DataFrame) -> DataFrame:
+    """Per trip key, the fact row of the first file whose survivor resolves every lookup, with its ``_seq``."""
     per_file = keep_first_per_key(clean, ["source_file", "trip_key"], schemas.DEDUP_ORDER)
-    resolved = fact_rows(resolve_codes(per_file, lookups), keep=["source_file"]).join(F.broadcast(seqs), "source_file")
-    first = keep_first_per_key(resolved, "trip_key", ["_seq"], carry=[c for c in resolved.columns if c not in ("trip_key", "_seq")])
-    stored = wh.read_months("fact_trip", months).select("trip_key", FACT_PARTITION)
-    new = first.join(stored, ["trip_key", FACT_PARTITION], "left_anti").drop("source_file")
+    resolved = fact_rows(resolve_codes(per_file, lookups), keep=["source_file"]).join(broadcast_if_bounded(positions), "source_file")
+    carry = [c for c in resolved.columns if c not in ("trip_key", "_seq")]
+    return keep_first_per_key(resolved, "trip_key", ["_seq"], carry=carry).drop("source_file")
+
+
+def store_numbered(wh: Warehouse, new: DataFrame, first_id: int, top: int) -> tuple[dict[int, int], dict[int, list[int]]]:
+    """Append ``new`` fact rows under load ``first_id + _seq``, numbered load by load after ``top``;
+    return trips added and pickup months gained per ``_seq``."""
+    spark = wh.spark
     path = new_work_dir(spark, "backfill-new")
     new.write.parquet(path)
     staged = spark.read.schema(new.schema).parquet(path)
@@ -806,7 +839,7 @@ def _store_first_copies(
     gained = {r["_seq"]: set(r["_months"]) for r in loaded}
     if inserted:
         # A load's ids follow those of the loads before it, a bucket's those of its load's lower buckets.
-        bases = [(seq, top + sum(n for s, n in inserted.items() if s < seq)) for seq in inserted]
+        bases = list(zip(inserted, accumulate(list(inserted.values())[:-1], initial=top)))
         lower = Window.partitionBy("_seq").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
             bucketed.groupBy("_seq", "_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -485,7 +485,8 @@ def dashboard_findings(spark: SparkSession, source_dir: str, year: int = DEFAULT
         F.col("distance_per_trip").alias("value"),
         F.format_string("trips from %s average %.2f miles", F.coalesce(F.col("pickup_borough"), F.lit("(no borough)")), F.col("distance_per_trip")).alias("detail"),
     )
-    tips = dt.select(
+    # Without revenue there is no share to speak of.
+    tips = dt.where("tip_share is not null").select(
         F.lit("tip_share").alias("finding"),
         F.col("pickup_borough").alias("subject"),
         F.col("tip_share").alias("value"),

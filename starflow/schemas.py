@@ -221,6 +221,10 @@ TRIP_FILES = _struct(
     ("content", _S),
 )
 
+ZONE_FILES = _struct(("edition_id", _L), ("source_file", _S), ("content", _S))
+REPLACED_LOADS = _struct(("load_id", _L), ("replaced_by", _L))
+FAILED_EDITIONS = _struct(("edition_id", _L), ("source_file", _S), ("reason", _S))
+
 INPUT_LOAD_EVENTS = _struct(
     ("event_id", _L),
     ("load_id", _L),

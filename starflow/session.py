@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none if it is absent."""
+    fs, jpath = _fs_and_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, used to mark a finished multi-step build."""
     fs, jpath = _fs_and_path(spark, path)

@@ -18,6 +18,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "file_manifest": schemas.FILE_MANIFEST,
     "load_events": schemas.INPUT_LOAD_EVENTS,
     "trip_files": schemas.TRIP_FILES,
+    "zone_files": schemas.ZONE_FILES,
 }
 
 
@@ -63,3 +64,7 @@ class InputTables:
     @property
     def trip_files(self) -> DataFrame:
         return self.read("trip_files")
+
+    @property
+    def zone_files(self) -> DataFrame:
+        return self.read("zone_files")

@@ -8,6 +8,11 @@ append-only list of events.
 Large tables are partitioned by month so that loads and refreshes touch only the
 months present in a batch: the fact by pickup month, the calendar by the month of
 each minute, the summary by year and month.
+
+Calendar and fact rows carry the id of the load that added them. A load first marks its id
+as unpublished; its rows are read only once the log says that it succeeded, so a load that
+stops anywhere leaves nothing to see. In the same way a load can replace the trips of earlier
+ones: they disappear at the moment it succeeds.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow import schemas
-from starflow.session import path_exists
+from starflow.session import child_names, delete_own_path, path_exists, write_marker
 
 
 @dataclass(frozen=True)
@@ -42,17 +47,23 @@ class TableSpec:
 MONTH_PARTITION = "month_key"
 FACT_PARTITION = "pickup_month"
 
+# Folder of marks, one per load that is not published yet.
+UNPUBLISHED = "control/unpublished_loads"
+
 TABLES: dict[str, TableSpec] = {
     "stage": TableSpec("stage", "yellow_tripdata", schemas.STAGE_TRIPS),
     "silver": TableSpec("silver", "yellow_tripdata_clean", schemas.SILVER_TRIPS),
-    "dim_location": TableSpec("gold", "dim_location", schemas.ZONE_LOOKUP),
+    # Each zone keeps the edition of the zone list that added it, if any.
+    "dim_location": TableSpec("gold", "dim_location", schemas.ZONE_LOOKUP, (), (("edition_id", T.LongType()),)),
+    "failed_zone_editions": TableSpec("control", "failed_zone_editions", schemas.FAILED_EDITIONS),
     "dim_payment_type": TableSpec("gold", "dim_payment_type", schemas.PAYMENT_TYPES),
     "dim_rate_code": TableSpec("gold", "dim_rate_code", schemas.RATE_CODES),
-    "dim_datetime": TableSpec("gold", "dim_datetime", schemas.DIM_DATETIME, (MONTH_PARTITION,)),
-    # Each fact row also keeps the id of the load that added it.
+    # Each minute and each trip also keeps the id of the load that added it.
+    "dim_datetime": TableSpec("gold", "dim_datetime", schemas.DIM_DATETIME, (MONTH_PARTITION,), (("load_id", T.LongType()),)),
     "fact_trip": TableSpec("gold", "fact_trip", schemas.FACT_TRIP, (FACT_PARTITION,), (("load_id", T.LongType()),)),
     "fact_trip_summary": TableSpec("gold", "fact_trip_summary", schemas.TRIP_SUMMARY, ("year", "month")),
     "etl_load_events": TableSpec("control", "etl_load_events", schemas.LOAD_EVENTS),
+    "replaced_loads": TableSpec("control", "replaced_loads", schemas.REPLACED_LOADS),
 }
 
 
@@ -62,6 +73,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._open: set[int] = set()
 
     def path(self, table: str) -> str:
         spec = TABLES[table]
@@ -70,13 +82,53 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
-    def read(self, table: str, with_partition: bool = False) -> DataFrame:
-        """The table's rows with its declared types; an absent table reads as empty."""
+    def hide(self, load_ids: list[int]) -> None:
+        """Keep what these loads write unseen until the log says that they succeeded."""
+        for load_id in load_ids:
+            write_marker(self.spark, f"{self.root}/{UNPUBLISHED}/{load_id}")
+        self._open.update(load_ids)
+
+    def publish(self, load_ids: list[int]) -> None:
+        """Drop the marks of loads that this run has hidden and logged as successful."""
+        for load_id in self._open.intersection(load_ids):
+            delete_own_path(self.spark, f"{self.root}/{UNPUBLISHED}/{load_id}")
+        self._open.difference_update(load_ids)
+
+    def replace_loads(self, old: list[int], new: int) -> None:
+        """Take the trips of ``old`` loads out of the fact as soon as load ``new`` is published."""
+        self.append("replaced_loads", self.spark.createDataFrame([(o, new) for o in old], schemas.REPLACED_LOADS))
+
+    def unpublished_loads(self) -> set[int]:
+        """Loads whose rows must not be seen. The log decides where a stopped run left its marks."""
+        marked = {int(name) for name in child_names(self.spark, f"{self.root}/{UNPUBLISHED}")}
+        if marked - self._open:
+            log = self.read("etl_load_events").where((F.col("status") == "SUCCESS") & F.col("load_id").isin(*marked))
+            marked -= {r["load_id"] for r in log.select("load_id").distinct().collect()} - self._open
+        return marked
+
+    def replaced_loads(self) -> set[int]:
+        """Loads whose trips have been taken out of the fact."""
+        if not self.exists("replaced_loads"):
+            return set()
+        pairs, unseen = self.read("replaced_loads").collect(), self.unpublished_loads()
+        return {r["load_id"] for r in pairs if r["replaced_by"] not in unseen}
+
+    def read(self, table: str, with_partition: bool = False, with_replaced: bool = False) -> DataFrame:
+        """The table's rows with its declared types; an absent table reads as empty.
+
+        Rows of unpublished loads are left out, as are replaced trips unless ``with_replaced``.
+        """
         spec = TABLES[table]
         if not self.exists(table):
             df = self.spark.createDataFrame([], spec.stored_schema)
         else:
             df = self.spark.read.schema(spec.stored_schema).parquet(self.path(table))
+            if table in ("dim_datetime", "fact_trip"):
+                unseen = self.unpublished_loads()
+                if table == "fact_trip" and not with_replaced:
+                    unseen |= self.replaced_loads()
+                if unseen:
+                    df = df.where(F.col("load_id").isNull() | ~F.col("load_id").isin(*sorted(unseen)))
         if not with_partition:
             df = df.select(*spec.schema.fieldNames())
         return df
@@ -90,7 +142,7 @@ class Warehouse:
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table."""
         spec = TABLES[table]
-        writer = df.select(*spec.stored_schema.fieldNames()).write.mode("overwrite")
+        writer = _stored_columns(df, spec).write.mode("overwrite")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(table))
@@ -99,7 +151,7 @@ class Warehouse:
         """Replace only the partitions present in ``df``; other partitions stay as stored."""
         spec = TABLES[table]
         (
-            df.select(*spec.stored_schema.fieldNames())
+            _stored_columns(df, spec)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*spec.partition_by)
@@ -109,18 +161,28 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows under the table's column list."""
         spec = TABLES[table]
-        writer = df.select(*spec.stored_schema.fieldNames()).write.mode("append")
+        writer = _stored_columns(df, spec).write.mode("append")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(table))
 
     def init(self, reset: bool = False) -> None:
-        """Create every missing table empty; with ``reset`` replace all of them with empty ones."""
+        """Create every missing table empty; with ``reset`` replace all of them with empty ones.
+
+        The list of replaced loads is created by the first replacement.
+        """
         for table, spec in TABLES.items():
-            if reset or not self.exists(table):
+            found = self.exists(table)
+            if found and reset or not found and table != "replaced_loads":
                 self.overwrite(table, self.spark.createDataFrame([], spec.stored_schema))
 
 
+def _stored_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The columns the table stores; lineage that ``df`` lacks is NULL."""
+    lacking = [F.lit(None).cast(t).alias(n) for n, t in spec.lineage if n not in df.columns]
+    return df.select("*", *lacking).select(*spec.stored_schema.fieldNames())
+
+
 def _in_list(column: str, values: list[int]) -> Column:
     if not values:
         return F.lit(False)
