@@ -449,37 +449,46 @@ def backfill_year(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR
     return entries_frame(spark, entries)
 
 
-def load_month_each_file(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Run the logged monthly load once per delivered file, in load order, into a fresh
-    warehouse with its lookups loaded; return each attempt's log entry."""
+def _only(order: list[tuple[int, str]], source_file: str | None) -> list[tuple[int, str]]:
+    """The loads of one file, or all of them when no file is named."""
+    return [(m, f) for m, f in order if source_file in (None, f)]
+
+
+def _lines_of(tables: InputTables, source_file: str | None) -> DataFrame:
+    return file_lines(tables.trip_records, None if source_file is None else [source_file])
+
+
+def load_month_each_file(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, source_file: str | None = None) -> DataFrame:
+    """Run the logged monthly load once per delivered file (or for ``source_file`` only), in load order,
+    into a fresh warehouse with its lookups loaded; return each attempt's log entry."""
     wh = new_warehouse(spark)
     tables = InputTables(spark, source_dir)
     lookups = load_lookups(wh, tables)
     first_id = audit.next_load_id(wh)
     entries = [
         load_month(wh, tables.trip_records, tables.file_manifest, year, m, f, lookups=lookups, load_id=first_id + i)
-        for i, (m, f) in enumerate(load_order(tables.file_manifest, year))
+        for i, (m, f) in enumerate(_only(load_order(tables.file_manifest, year), source_file))
     ]
     return entries_frame(spark, entries)
 
 
-def stage_trip_file(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Stage each delivered file in load order, each replacing stage; a file with a field too
+def stage_trip_file(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, source_file: str | None = None) -> DataFrame:
+    """Stage each delivered file (or ``source_file`` only) in load order, each replacing stage; a file with a field too
     wide for stage fails and leaves stage empty. Returns stage after the last file."""
     wh = new_warehouse(spark)
     tables = InputTables(spark, source_dir)
-    for _, source_file in load_order(tables.file_manifest, year):
+    for _, file in _only(load_order(tables.file_manifest, year), source_file):
         try:
-            stage_lines(wh, file_lines(tables.trip_records, [source_file]), source_file)
+            stage_lines(wh, file_lines(tables.trip_records, [file]), file)
         except LoadError:
             continue
     return wh.read("stage")
 
 
-def clean_trips(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Clean every landed line as one batch into silver (replacing it) and return silver."""
+def clean_trips(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, source_file: str | None = None) -> DataFrame:
+    """Clean every landed line (or those of ``source_file``) as one batch into silver (replacing it) and return silver."""
     wh = new_warehouse(spark)
-    wh.overwrite("silver", clean_rows(InputTables(spark, source_dir).trip_records, year))
+    wh.overwrite("silver", clean_rows(_lines_of(InputTables(spark, source_dir), source_file), year))
     return wh.read("silver")
 
 
@@ -498,22 +507,22 @@ def load_code_lookups_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_code_lookups(wh, tables.payment_types, tables.rate_codes)
 
 
-def load_calendar_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Extend an empty calendar with every minute of all valid landed lines taken as one batch."""
+def load_calendar_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, source_file: str | None = None) -> DataFrame:
+    """Extend an empty calendar with every minute of all valid landed lines, or those of ``source_file``, taken as one batch."""
     wh = new_warehouse(spark)
-    wh.overwrite("silver", clean_rows(InputTables(spark, source_dir).trip_records, year))
+    wh.overwrite("silver", clean_rows(_lines_of(InputTables(spark, source_dir), source_file), year))
     load_calendar(wh)
     return wh.read("dim_datetime")
 
 
-def load_fact_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Load all landed lines as one batch into an empty fact, then load them again (adding
+def load_fact_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, source_file: str | None = None) -> DataFrame:
+    """Load all landed lines (or those of ``source_file``) as one batch into an empty fact, then load them again (adding
     nothing); return the fact."""
     wh = new_warehouse(spark)
     tables = InputTables(spark, source_dir)
     load_zone_lookup(wh, tables.zone_lookup)
     load_code_lookups(wh, tables.payment_types, tables.rate_codes)
-    wh.overwrite("silver", clean_rows(tables.trip_records, year))
+    wh.overwrite("silver", clean_rows(_lines_of(tables, source_file), year))
     lookups = warehouse_lookups(wh)
     load_calendar(wh)
     load_fact(wh, lookups)

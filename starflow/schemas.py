@@ -222,6 +222,9 @@ TRIP_FILES = _struct(
 )
 
 ZONE_FILES = _struct(("edition_id", _L), ("source_file", _S), ("content", _S))
+TRIP_DIGESTS = _struct(
+    ("year", _I), ("month", _I), ("pickup_borough", _S), ("trips", _L), ("totals", T.BinaryType()), ("routes", T.BinaryType())
+)
 REPLACED_LOADS = _struct(("load_id", _L), ("replaced_by", _L))
 FAILED_EDITIONS = _struct(("edition_id", _L), ("source_file", _S), ("reason", _S))
 

@@ -62,6 +62,8 @@ TABLES: dict[str, TableSpec] = {
     "dim_datetime": TableSpec("gold", "dim_datetime", schemas.DIM_DATETIME, (MONTH_PARTITION,), (("load_id", T.LongType()),)),
     "fact_trip": TableSpec("gold", "fact_trip", schemas.FACT_TRIP, (FACT_PARTITION,), (("load_id", T.LongType()),)),
     "fact_trip_summary": TableSpec("gold", "fact_trip_summary", schemas.TRIP_SUMMARY, ("year", "month")),
+    # Sketches of each pickup month's trips, which merge into those of longer periods.
+    "trip_digests": TableSpec("gold", "trip_digests", schemas.TRIP_DIGESTS, ("year", "month")),
     "etl_load_events": TableSpec("control", "etl_load_events", schemas.LOAD_EVENTS),
     "replaced_loads": TableSpec("control", "replaced_loads", schemas.REPLACED_LOADS),
 }
