@@ -48,9 +48,17 @@ def similar_links(members: DataFrame, bags: DataFrame, similarity: float) -> Dat
     # Bags of m and n units are similar when at most allowed * (m + n) units are in one of them only.
     allowed = (1 - similarity + SLACK) / (1 + similarity - SLACK)
     central = members.groupBy("node").agg(F.sum("n").alias("met"))
-    hubs = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("b"))
-    meetings = members.join(hubs, "bucket").select(F.col("node").alias("a"), "b").where("a != b").distinct()
+    hubs = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("hub"))
+    met_in = materialized(members.join(hubs, "bucket").select(F.col("node").alias("a"), "hub").distinct())
     near = F.size("apart") <= allowed * (F.col("size_a") + F.col("size_b"))
+    # A hub that is similar to a greater one gives way to it, so that a large group has few hubs. Members
+    # of a bucket still have one in common, which is all that matters below.
+    own = met_in.join(met_in.select(F.col("hub.node").alias("a")).distinct(), "a", "left_semi")
+    greater = own.groupBy("a").agg(F.max("hub")["node"].alias("b")).where("a != b")
+    given_way = differences(greater, bags).where(near).select(F.col("a").alias("lesser"), F.col("b").alias("greater"))
+    meetings = met_in.join(given_way, F.col("hub.node") == F.col("lesser"), "left").select(
+        "a", F.coalesce("greater", "hub.node").alias("b")
+    ).where("a != b").distinct()
     met = materialized(differences(meetings, bags).withColumn("near", near))
     links = met.where("near").select("a", "b")
     pairs = _open_pairs(met, connected_components(links), allowed)
