@@ -4,15 +4,17 @@ A page becomes a row of text blocks. Costs from the block's surroundings and its
 how likely it is content; they are the capacities of its edges to the two terminals. Blocks
 that follow each other are joined by smoothness edges, stronger if they are close in the
 page's element tree. The minimum cut is the labelling that contradicts the least of this.
+As the edges form a chain, it is found in time that grows with the number of blocks.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never read.
-HIDDEN_TAGS = frozenset("script style noscript template title textarea svg math iframe object canvas audio video".split())
+HIDDEN_TAGS = frozenset("script style noscript template title textarea svg iframe object canvas audio video annotation annotation-xml".split())
 # Elements, roles and words in class names or ids that mark boilerplate or content.
 BOILERPLATE_TAGS = frozenset("nav footer aside form button select menu dialog head".split())
 BOILERPLATE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alertdialog alert form menu menubar toolbar".split())
@@ -40,6 +42,13 @@ BOILERPLATE_WORDS = frozenset(
 )
 # Of these, the words for what gathers readers' replies or other pages' articles.
 GATHERING_WORDS = frozenset("comment comments commentlist respond replies disqus discussion related recommended".split())
+# Of these, what a part of an article may be about, and so be named after.
+TOPIC_WORDS = frozenset(
+    "alert banner consent cookie cookies copyright disclaimer discussion login menu navigation notice notification promotion related search social".split()
+)
+# Words for a part's shape, which may stand beside a boilerplate word.
+SHAPE_WORDS = frozenset("area bar block body box button buttons container content form group inner item items link links list post posts section text unit wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A class such as no-sidebar or with-comments says what is around an element, not what it is.
 LAYOUT_WORDS = frozenset("has no with without".split())
 CONTENT_TAGS = frozenset(["article", "main"])
@@ -59,21 +68,23 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 @dataclass
 class Block:
-    """A text block: its text, how much of it is linked, what its elements say, and its parents."""
+    """A text block: its text, how much of it is linked, what its elements say, its block element and the one around that."""
 
     text: str
     linked: int
     mark: int
-    parents: tuple[int, ...]
+    element: int
+    around: int
 
 
 @dataclass
 class Element:
     """An opened element: its tag, attributes and parent, and how it stands to the page's articles.
 
-    ``holds`` says that it is or wraps an article or main element. ``later`` is 2 if one of
-    those began before it (for an article: if it lies in another article), 1 if only running
-    text came before it.
+    ``holds`` says that it is or wraps an article or main element, ``runs`` that running text
+    lies in it. ``later`` is 2 if an article or main element began before it (for an article:
+    if it lies in another article), 1 if only running text came before it. ``block`` and
+    ``around`` are the innermost block elements at it, itself included.
     """
 
     tag: str
@@ -81,15 +92,26 @@ class Element:
     parent: int
     holds: bool
     later: int
+    block: int
+    around: int
+    runs: bool = False
 
 
-def _names_boilerplate(e: Element, value: str) -> bool:
+def _names_boilerplate(e: Element, name: str, value: str, outer: int) -> bool:
     """Whether a class or id names an element as boilerplate.
 
     What holds an article is boilerplate only if it gathers replies or further articles
-    after the page's own; other words there describe the layout.
+    after the page's own; other words there describe the layout. Inside marked content
+    (``outer`` above 0) parts are named after what they are about: there a name counts only if
+    no other word is in it, a heading's id never, and a topic only for parts without running text.
     """
     tokens = [{w.lower() for w in _WORDS.findall(token)} for token in value.split()]
+    if outer > 0 and not e.holds:
+        if name == "id" and e.tag in HEADINGS:
+            return False
+        # A class for notices is a style; an id, or the class of a whole section, is a subject.
+        topics = TOPIC_WORDS if e.runs and (name == "id" or e.tag == "section") else frozenset()
+        tokens = [t for t in tokens if t <= BOILERPLATE_WORDS | SHAPE_WORDS and not t & topics]
     words = {w for token in tokens if not token & LAYOUT_WORDS for w in token}
     if not e.holds:
         return bool(words & BOILERPLATE_WORDS) and e.tag not in ("body", "html")
@@ -108,7 +130,7 @@ def _mark_of(e: Element, outer: int) -> int:
             if name == "aria-hidden" and value.lower() == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
                 return -1
             if name in ("class", "id"):
-                if _names_boilerplate(e, value):
+                if _names_boilerplate(e, name, value, outer):
                     return -1
                 if outer == 0 and CONTENT_WORDS & {w.lower() for w in _WORDS.findall(value)}:
                     return 1
@@ -122,26 +144,39 @@ def is_running(text: str, linked: int) -> bool:
 
 def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order. Broken markup is read as far as it makes sense."""
-    found: list[tuple[str, int, int, tuple[int, ...]]] = []
-    elements = [Element("", "", 0, False, 0)]
+    found: list[tuple[str, int, int]] = []
+    elements = [Element("", "", 0, False, 0, 0, 0)]
     stack: list[tuple[str, int]] = [("", 0)]
+    # How many elements of each tag are open, and the tags that are not closed any more.
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()
     parts: list[str] = []
-    linked = links = began = 0
+    linked = began = 0
 
     def flush() -> None:
         nonlocal linked, began
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            found.append((text, linked, stack[-1][1], tuple(n for t, n in stack if t in BLOCK_TAGS)))
-            began = max(began, int(is_running(text, linked)))
+            found.append((text, linked, stack[-1][1]))
+            if is_running(text, linked):
+                began = max(began, 1)
+                elements[stack[-1][1]].runs = True
         parts.clear()
         linked = 0
 
+    def close(tag: str) -> None:
+        """Close the innermost open element of a tag, and with it what was left open inside."""
+        while True:
+            last, _ = stack.pop()
+            opened[last] -= 1
+            if last == tag:
+                return
+
     at = 0
     while m := _TOKEN.match(page, at):
         at = m.end()
         if text := m["text"]:
             parts.append(text)
-            linked += len(text) * (links > 0)
+            linked += len(text) * (opened["a"] > 0)
             continue
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -151,38 +186,39 @@ def text_blocks(page: str) -> list[Block]:
         if tag in BLOCK_TAGS:
             flush()
         if m["close"]:
-            if any(t == tag for t, _ in stack):
-                while stack[-1][0] != tag:
-                    links -= stack.pop()[0] == "a"
-                links -= stack.pop()[0] == "a"
+            if opened[tag]:
+                close(tag)
             continue
         if tag in HIDDEN_TAGS and not m["rest"].endswith("/"):
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            end = None if tag in endless else re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            if not end:
+                endless.add(tag)
             at = end.end() if end else len(page) if tag in ("script", "style", "title", "textarea") else at
             continue
         if tag in VOID_TAGS or m["rest"].endswith("/"):
             continue
-        if tag in BLOCK_TAGS and stack[-1][0] != tag and any(t == "p" for t, _ in stack) or tag == stack[-1][0] and tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
-            # A new block ends an open paragraph, and with it what was left open inside.
-            inner = "p" if tag not in ("li", "option", "dt", "dd", "tr", "td") or tag != stack[-1][0] else tag
-            while stack[-1][0] != inner:
-                links -= stack.pop()[0] == "a"
-            stack.pop()
-        element = Element(tag, m["rest"], stack[-1][1], False, began)
-        links += tag == "a"
-        stack.append((tag, len(elements)))
-        elements.append(element)
-        if tag in CONTENT_TAGS and not any(t in BOILERPLATE_TAGS for t, _ in stack):
-            element.later = 2 * (tag == "article" and any(t == tag for t, _ in stack[:-1]))
-            for _, n in stack:
-                elements[n].holds = True
+        if tag in BLOCK_TAGS and stack[-1][0] != tag and opened["p"] or tag == stack[-1][0] and tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
+            # A new block ends an open paragraph.
+            close("p" if tag not in ("li", "option", "dt", "dd", "tr", "td") or tag != stack[-1][0] else tag)
+        parent, number = stack[-1][1], len(elements)
+        block, around = elements[parent].block, elements[parent].around
+        element = Element(tag, m["rest"], parent, False, began, *((number, block) if tag in BLOCK_TAGS else (block, around)))
+        if tag in CONTENT_TAGS and not any(opened[t] for t in BOILERPLATE_TAGS):
+            element.later = 2 * (tag == "article" and opened[tag] > 0)
+            element.holds = True
             began = 2
+        opened[tag] += 1
+        stack.append((tag, number))
+        elements.append(element)
     flush()
     # An element's mark depends on what it holds, so marks are given once all is read.
+    for e in reversed(elements[1:]):
+        elements[e.parent].holds |= e.holds
+        elements[e.parent].runs |= e.runs
     marks = [0]
     for e in elements[1:]:
         marks.append(_mark_of(e, marks[e.parent]))
-    return [Block(text, linked, marks[n], parents) for text, linked, n, parents in found]
+    return [Block(text, linked, marks[n], elements[n].block, elements[n].around) for text, linked, n in found]
 
 
 def is_framed(blocks: list[Block]) -> bool:
@@ -207,50 +243,37 @@ def capacities(b: Block, framed: bool) -> tuple[float, float]:
 
 def closeness(a: Block, b: Block) -> float:
     """The smoothness between neighbouring blocks: strong if they have the same parent element."""
-    return NEAR if a.parents[:-1] == b.parents[:-1] or a.parents == b.parents else FAR
+    return NEAR if a.around == b.around or a.element == b.element else FAR
 
 
-def minimum_cut(terminals: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes stay on the source side of a minimum cut.
+def minimum_cut(terminals: list[tuple[float, float]], edges: list[float]) -> list[bool]:
+    """Which nodes of a chain stay on the source side of its minimum cut; of equal cuts, the one that keeps least.
 
-    ``terminals`` holds each node's capacities from the source and to the sink, ``edges``
-    (node, node, capacity) work both ways. Flow is sent along shortest open paths until none
-    is left.
+    ``terminals`` holds each node's capacities from the source and to the sink, ``edges`` those
+    between each node and the next. A node stays if every cut without it costs more than the best.
     """
-    rest = [source - sink for source, sink in terminals]
-    near: list[dict[int, float]] = [{} for _ in terminals]
-    for a, b, capacity in edges:
-        near[a][b] = near[a].get(b, 0.0) + capacity
-        near[b][a] = near[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: -1 for i, x in enumerate(rest) if x > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
-            i = queue.popleft()
-            for j, capacity in near[i].items():
-                if capacity > 1e-9 and j not in came:
-                    came[j] = i
-                    if rest[j] < -1e-9:
-                        end = j
-                        break
-                    queue.append(j)
-        if end < 0:
-            return [i in came for i in range(len(terminals))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(rest[path[-1]], -rest[end], *(near[b][a] for a, b in zip(path, path[1:], strict=False)))
-        rest[path[-1]] -= flow
-        rest[end] += flow
-        for a, b in zip(path, path[1:], strict=False):
-            near[b][a] -= flow
-            near[a][b] += flow
+
+    def cheapest(ends: list[tuple[float, float]], edges: list[float]) -> list[tuple[float, float]]:
+        """The least cut of the chain before each node, if that node is kept and if it is not."""
+        kept = dropped = 0.0
+        costs = [(kept, dropped)]
+        for (source, sink), edge in zip(ends, edges, strict=False):
+            kept, dropped = kept + sink, dropped + source
+            kept, dropped = min(kept, dropped + edge), min(dropped, kept + edge)
+            costs.append((kept, dropped))
+        return costs
+
+    before, after = cheapest(terminals, edges), cheapest(terminals[::-1], edges[::-1])[::-1]
+    return [
+        b[0] + a[0] + sink < b[1] + a[1] + source - 1e-6
+        for (source, sink), b, a in zip(terminals, before, after, strict=False)
+    ]
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty for a NULL or empty page."""
     blocks = text_blocks(page or "")
-    edges = [(i, i + 1, closeness(a, b)) for i, (a, b) in enumerate(zip(blocks, blocks[1:], strict=False))]
+    edges = [closeness(a, b) for a, b in pairwise(blocks)]
     framed = is_framed(blocks)
     kept = minimum_cut([capacities(b, framed) for b in blocks], edges)
     return "\n".join(b.text for b, content in zip(blocks, kept, strict=True) if content)

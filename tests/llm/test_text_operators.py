@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import pickle
 import random
+import time
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -195,18 +197,49 @@ def test_short_texts_of_unmarked_pages_stay():
     assert html_extract.main_text(f"<div><div>Slogan</div></div><article><p>{long}</p></article>") == long
 
 
+def test_parts_of_an_article_may_be_named_after_their_subject():
+    long = "A sentence that is long enough to count as running text, with a comma and an end."
+    for part, text in (
+        (f'<section id="discussion"><h2>Discussion</h2><p>{long}</p></section>', f"Discussion\n{long}"),
+        (f'<section class="discussion"><p>{long}</p><p>Short.</p></section>', f"{long}\nShort."),
+        ('<h2 id="search">Search</h2>', "Search"),
+        (f'<p class="social-history">{long}</p>', long),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding=tex>x = 2</annotation></math>.</p>", "So x=2."),
+        ('<div class="ad">Buy</div>', ""),
+        (f'<div class="notice-box">{long}</div>', ""),
+        (f'<section id="comments"><h2>Comments</h2><p>{long}</p></section>', ""),
+        ('<div id="search">Search this site</div>', ""),
+    ):
+        page = f"<body><article><h1>Title</h1><p>{long}</p>{part}<p>{long}</p></article></body>"
+        assert html_extract.main_text(page) == "\n".join(["Title", long, *text.splitlines(), long])
+
+
+@pytest.mark.parametrize("block", ["<p>Some text {}.</p>", "<div>Some text {}.", "<svg><b>Some text {}.<hr>"])
+def test_time_grows_with_the_length_of_a_page(block):
+    def seconds(n):
+        page = "<article>" + "".join(block.format(i) for i in range(n)) + "</article>"
+        start = time.process_time()
+        assert html_extract.main_text(page).count("\n") == n - 1
+        return time.process_time() - start
+
+    # Ten times the blocks would take a hundred times as long if blocks met each other.
+    assert seconds(20_000) < 40 * max(min(seconds(2_000) for _ in range(3)), 0.005)
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
-    for _ in range(60):
+    for _ in range(200):
         n = rng.randint(1, 7)
         ends = [(rng.randint(0, 6), rng.randint(0, 6)) for _ in range(n)]
-        edges = [(a, b, rng.randint(0, 4)) for a in range(n) for b in range(a) if rng.random() < 0.6]
-
-        def cost(side, ends=ends, edges=edges):
-            return sum(t if s else f for s, (f, t) in zip(side, ends, strict=True)) + sum(c for a, b, c in edges if side[a] != side[b])
-
-        best = min(cost([bool(k >> i & 1) for i in range(n)]) for k in range(1 << n))
-        assert cost(html_extract.minimum_cut(ends, edges)) == best
+        edges = [rng.randint(0, 4) for _ in range(n - 1)]
+        costs = {
+            side: sum(t if s else f for s, (f, t) in zip(side, ends, strict=True)) + sum(c for a, b, c in zip(side, side[1:], edges, strict=False) if a != b)
+            for side in product([False, True], repeat=n)
+        }
+        cut = tuple(html_extract.minimum_cut(ends, edges))
+        assert costs[cut] == min(costs.values())
+        assert sum(cut) == min(sum(side) for side, cost in costs.items() if cost == costs[cut])
+    assert html_extract.minimum_cut([], []) == []
 
 
 def test_rates_meet_their_targets(spark):
