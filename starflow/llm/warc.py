@@ -21,7 +21,7 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import zstandard as zstd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.llm.common import materialized, read_table, text_or_empty
@@ -61,12 +61,25 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
 
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary for records like ``samples``; too few of them serve as the dictionary themselves."""
+    samples = samples or [record_bytes(None, None, b"", None, "")]
     try:
         return zstd.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
     except zstd.ZstdError:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
+def sample_pages(pages: DataFrame) -> list[Row]:
+    """At most ``SAMPLE_PAGES`` pages (page_id, url, html), one per id, with the start of their html.
+
+    Ids are chosen first, so that only the chosen pages' texts reach the driver, however many
+    partitions there are. Pages without an id are not sampled.
+    """
+    ids = pages.select("page_id").where("page_id is not null").distinct().orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
+    chosen = pages.where(F.col("page_id").isin([r.page_id for r in ids.collect()]))
+    start = F.substring(text_or_empty(F.col("html")), 1, SAMPLE_CHARS).alias("html")
+    return chosen.groupBy("page_id").agg(F.min(F.struct("url", start)).alias("page")).select("page_id", "page.*").collect()
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
     """Archive ``pages`` (page_id, url, html) under ``folder``: one row per archive with path, records.
 
@@ -78,8 +91,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_or_empty(F.col("html"))
     digest = F.sha1(payload.cast("binary"))
-    sample = pages.select("page_id", "url", F.substring(payload, 1, SAMPLE_CHARS).alias("html")).orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
-    dictionary = train_dictionary([record_bytes(r.page_id, r.url, r.html.encode("utf-8", "replace"), None, date) for r in sample.collect()])
+    dictionary = train_dictionary([record_bytes(r.page_id, r.url, r.html.encode("utf-8", "replace"), None, date) for r in sample_pages(pages)])
     sums = pages.where(F.octet_length(payload) >= min_bytes).select("page_id", digest.alias("sum"))
     first = sums.groupBy("sum").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = (

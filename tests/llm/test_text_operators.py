@@ -300,6 +300,26 @@ def test_archives_read_back_exactly(spark):
     assert warc.read_archives(warc.write_archives(frame.limit(0), new_work_dir(spark, "archives"))).count() == 0
 
 
+def test_archives_need_little_of_the_driver(spark):
+    rows = spark.range(0, 4_000, 1, 80).withColumnRenamed("id", "page_id")
+    pages = rows.withColumn("url", F.lit("http://a")).withColumn("html", F.concat("page_id", F.expr("array_join(transform(sequence(1, 800), i -> sha1(cast(page_id * 1000 + i as string))), '')")))
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    # The sampled pages take 3 MB; 50 pages of every partition would take 33 MB.
+    conf.set("spark.driver.maxResultSize", "12m")
+    try:
+        archives = warc.write_archives(pages, new_work_dir(spark, "archives"))
+        assert warc.read_archives(archives).where("record_type = 'response' and payload_bytes > 32000").count() == 4_000
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+
+
+def test_pages_without_ids_are_archived(spark):
+    pages = spark.createDataFrame([(None, None, "a"), (None, "u", None)], "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(pages, new_work_dir(spark, "archives"))).collect()
+    assert sorted((r.page_id is None, r.payload_bytes, r.record_type) for r in rows) == [(True, 0, "response"), (True, 1, "response")]
+
+
 def test_one_document_of_each_group_of_copies_stays(spark):
     text = " ".join(words(random.Random(8), 90))
     rows = [(4, text, "a"), (2, text + " end", "b"), (2, text + " end", "b"), (7, "another text", "c"), (7, "another text", "c"), (9, None, None)]
