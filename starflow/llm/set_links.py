@@ -61,24 +61,31 @@ def similar_links(members: DataFrame, bags: DataFrame, similarity: float) -> Dat
     ).where("a != b").distinct()
     met = materialized(differences(meetings, bags).withColumn("near", near))
     links = met.where("near").select("a", "b")
-    pairs = _open_pairs(met, connected_components(links), allowed)
+    pairs = materialized(_open_pairs(met, connected_components(links), allowed))
+    # Few bags are left to compare, so only these are sent.
+    compared = materialized(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    bags = bags.join(broadcast_if_bounded(compared), "node", "left_semi")
     return materialized(links.union(differences(pairs, bags).where(near).select("a", "b")))
 
 
 def _open_pairs(met: DataFrame, joined: DataFrame, allowed: float) -> DataFrame:
     """Pairs of one hub's members that are in different classes and may still be similar."""
-    placed = met.join(joined, F.col("a") == F.col("node"), "left").withColumn("class", F.coalesce("component", "a"))
+    def with_class(members: DataFrame) -> DataFrame:
+        return members.join(joined, F.col("a") == F.col("node"), "left").withColumn("class", F.coalesce("component", "a"))
+
+    # Lists of differences are long, so they are sent only for the hubs whose members need them.
+    placed = with_class(met.select("a", "b", "size_a", F.size("apart").alias("d")))
     hubs = materialized(
         placed.groupBy("b").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
         .where("low != high").select("b", (F.col("n") <= FEW).alias("few"))
     )
-    placed = placed.join(broadcast_if_bounded(hubs), "b")
-    few = placed.where("few").select("a", "b", "class", "size_a", F.size("apart").alias("d"))
+    hubs = broadcast_if_bounded(hubs)
+    few = placed.join(hubs, "b").where("few").select("a", "b", "class", "size_a", "d")
     x, y = few.alias("x"), few.alias("y")
     # Two sets are at least as far from each other as their distances from the hub differ.
     reach = F.abs(F.col("x.d") - F.col("y.d")) <= allowed * (F.col("x.size_a") + F.col("y.size_a"))
     direct = x.join(y, _same("b") & ~_same("class") & (F.col("x.a") < F.col("y.a")) & reach)
-    listed = _pairs_by_differences(placed.where("not few"), allowed)
+    listed = _pairs_by_differences(with_class(met.join(hubs, "b").where("not few")), allowed)
     return direct.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).union(listed).distinct()
 
 
