@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starflow.functions.parsing import try_timestamp
 from starflow.schemas import BUSINESS_KEY_FIELDS, BUSINESS_KEY_SEPARATOR
 
 
@@ -25,3 +26,9 @@ def business_key(fields: list[str] | None = None) -> Column:
     are different trips.
     """
     return concat_null_safe(*(fields or BUSINESS_KEY_FIELDS), sep=BUSINESS_KEY_SEPARATOR)
+
+
+def key_times(key: str = "trip_key") -> tuple[Column, Column]:
+    """Pickup and dropoff to the second, read back from a trip key."""
+    parts = F.split(key, r"\|")
+    return try_timestamp(parts[0]), try_timestamp(parts[1])

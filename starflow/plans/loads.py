@@ -191,7 +191,7 @@ def fact_totals(wh: Warehouse) -> tuple[int, int]:
     """The highest trip id ever given, and the number of trips in the fact."""
     seen = wh.read("fact_trip").agg(F.max("trip_id").alias("top"), F.count(F.lit(1)).alias("rows")).first()
     top = seen["top"]
-    if wh.replaced_loads():
+    if wh.replaced_loads() or wh.rewritten_months():
         top = wh.read("fact_trip", with_replaced=True).agg(F.max("trip_id")).first()[0]
     return int(top or 0), int(seen["rows"])
 

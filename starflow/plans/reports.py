@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from starflow.functions import month_of_minute_key, quarter_of_month, year_of_minute_key
 from starflow.functions.calendar import wall_seconds_between
-from starflow.functions.parsing import try_timestamp
+from starflow.functions.keys import key_times
 from starflow.operators.cleaning import DEFAULT_YEAR
 from starflow.plans.loads import BACKFILL_FACT_SQL, BUILD_TRIP_SUMMARY_SQL, full_warehouse, warehouse_lookups
 from starflow.sources.warehouse import Warehouse
@@ -534,10 +534,10 @@ def double_counted_trips_of(fact: DataFrame) -> DataFrame:
     A ride sent again with a corrected total, or with a distance of ``2.5`` for ``2.50``, has
     another trip key. Such rows agree in vendor, both zones and both times to the second.
     """
-    times = F.split("trip_key", r"\|")
+    pickup, dropoff = key_times()
     ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
     rides = fact.select(
-        "vendor_id", try_timestamp(times[0]).alias("pickup_datetime"), try_timestamp(times[1]).alias("dropoff_datetime"),
+        "vendor_id", pickup.alias("pickup_datetime"), dropoff.alias("dropoff_datetime"),
         "pickup_location_id", "dropoff_location_id", "trip_distance", "total_amount",
     )
     distance, total = F.col("trip_distance"), F.col("total_amount")

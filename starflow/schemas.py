@@ -226,6 +226,7 @@ TRIP_DIGESTS = _struct(
     ("year", _I), ("month", _I), ("pickup_borough", _S), ("trips", _L), ("totals", T.BinaryType()), ("routes", T.BinaryType())
 )
 REPLACED_LOADS = _struct(("load_id", _L), ("replaced_by", _L))
+REWRITTEN_MONTHS = _struct(("pickup_month", _I), ("rewrite_id", _L))
 FAILED_EDITIONS = _struct(("edition_id", _L), ("source_file", _S), ("reason", _S))
 
 INPUT_LOAD_EVENTS = _struct(

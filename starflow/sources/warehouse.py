@@ -12,7 +12,8 @@ each minute, the summary by year and month.
 Calendar and fact rows carry the id of the load that added them. A load first marks its id
 as unpublished; its rows are read only once the log says that it succeeded, so a load that
 stops anywhere leaves nothing to see. In the same way a load can replace the trips of earlier
-ones: they disappear at the moment it succeeds.
+ones: they disappear at the moment it succeeds. A rewrite does so for whole months of the fact:
+it stores the month's trips anew, and once it succeeds only these and later ones are read.
 """
 
 from __future__ import annotations
@@ -60,13 +61,19 @@ TABLES: dict[str, TableSpec] = {
     "dim_rate_code": TableSpec("gold", "dim_rate_code", schemas.RATE_CODES),
     # Each minute and each trip also keeps the id of the load that added it.
     "dim_datetime": TableSpec("gold", "dim_datetime", schemas.DIM_DATETIME, (MONTH_PARTITION,), (("load_id", T.LongType()),)),
-    "fact_trip": TableSpec("gold", "fact_trip", schemas.FACT_TRIP, (FACT_PARTITION,), (("load_id", T.LongType()),)),
+    # A trip also keeps the latest rewrite of any month that came before it or that stored it.
+    "fact_trip": TableSpec(
+        "gold", "fact_trip", schemas.FACT_TRIP, (FACT_PARTITION,), (("load_id", T.LongType()), ("rewrite_id", T.LongType()))
+    ),
     "fact_trip_summary": TableSpec("gold", "fact_trip_summary", schemas.TRIP_SUMMARY, ("year", "month")),
     # Sketches of each pickup month's trips, which merge into those of longer periods.
     "trip_digests": TableSpec("gold", "trip_digests", schemas.TRIP_DIGESTS, ("year", "month")),
     "etl_load_events": TableSpec("control", "etl_load_events", schemas.LOAD_EVENTS),
     "replaced_loads": TableSpec("control", "replaced_loads", schemas.REPLACED_LOADS),
+    "rewritten_months": TableSpec("control", "rewritten_months", schemas.REWRITTEN_MONTHS),
 }
+# Tables that the first change of stored trips creates.
+CREATED_LATER = ("replaced_loads", "rewritten_months")
 
 
 class Warehouse:
@@ -115,6 +122,18 @@ class Warehouse:
         pairs, unseen = self.read("replaced_loads").collect(), self.unpublished_loads()
         return {r["load_id"] for r in pairs if r["replaced_by"] not in unseen}
 
+    def rewritten_months(self) -> dict[int, int]:
+        """The load id of the last rewrite of each month of the fact that was rewritten."""
+        if not self.exists("rewritten_months"):
+            return {}
+        pairs, unseen = self.read("rewritten_months").collect(), self.unpublished_loads()
+        return {r[FACT_PARTITION]: r["rewrite_id"] for r in sorted(pairs, key=lambda r: r["rewrite_id"]) if r["rewrite_id"] not in unseen}
+
+    def rewrite_months(self, months: list[int], trips: DataFrame, rewrite_id: int) -> None:
+        """Let ``trips`` take the place of all trips of these months as soon as load ``rewrite_id`` is published."""
+        self.append("fact_trip", trips.withColumn("rewrite_id", F.lit(rewrite_id).cast("long")))
+        self.append("rewritten_months", self.spark.createDataFrame([(m, rewrite_id) for m in months], schemas.REWRITTEN_MONTHS))
+
     def read(self, table: str, with_partition: bool = False, with_replaced: bool = False) -> DataFrame:
         """The table's rows with its declared types; an absent table reads as empty.
 
@@ -127,14 +146,25 @@ class Warehouse:
             df = self.spark.read.schema(spec.stored_schema).parquet(self.path(table))
             if table in ("dim_datetime", "fact_trip"):
                 unseen = self.unpublished_loads()
-                if table == "fact_trip" and not with_replaced:
-                    unseen |= self.replaced_loads()
+                if table == "fact_trip":
+                    df = self._of_last_rewrite(df, unseen, with_replaced)
+                    unseen = unseen if with_replaced else unseen | self.replaced_loads()
                 if unseen:
                     df = df.where(F.col("load_id").isNull() | ~F.col("load_id").isin(*sorted(unseen)))
         if not with_partition:
             df = df.select(*spec.schema.fieldNames())
         return df
 
+    def _of_last_rewrite(self, fact: DataFrame, unpublished: set[int], with_replaced: bool) -> DataFrame:
+        """Leave out what unpublished rewrites stored and, unless ``with_replaced``, what published ones replaced."""
+        if unpublished:
+            fact = fact.where(F.col("rewrite_id").isNull() | ~F.col("rewrite_id").isin(*sorted(unpublished)))
+        months = {} if with_replaced else self.rewritten_months()
+        for rewrite_id in sorted(set(months.values())):
+            rewritten = F.col(FACT_PARTITION).isin(*[m for m, r in months.items() if r == rewrite_id])
+            fact = fact.where(~rewritten | (F.coalesce("rewrite_id", F.lit(0)) >= rewrite_id))
+        return fact
+
     def read_months(self, table: str, months: list[int]) -> DataFrame:
         """Rows of the given ``yyyyMM`` partitions only (partition pruning at the scan)."""
         spec = TABLES[table]
@@ -163,6 +193,8 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows under the table's column list."""
         spec = TABLES[table]
+        if table == "fact_trip" and "rewrite_id" not in df.columns:
+            df = df.withColumn("rewrite_id", F.lit(max(self.rewritten_months().values(), default=None)).cast("long"))
         writer = _stored_columns(df, spec).write.mode("append")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
@@ -171,11 +203,11 @@ class Warehouse:
     def init(self, reset: bool = False) -> None:
         """Create every missing table empty; with ``reset`` replace all of them with empty ones.
 
-        The list of replaced loads is created by the first replacement.
+        The lists of replaced loads and rewritten months are created by the first such change.
         """
         for table, spec in TABLES.items():
             found = self.exists(table)
-            if found and reset or not found and table != "replaced_loads":
+            if found and reset or not found and table not in CREATED_LATER:
                 self.overwrite(table, self.spark.createDataFrame([], spec.stored_schema))
 
 
