@@ -28,6 +28,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
 # A block with so few bits set says little: unrelated sets often agree in it. This share of blocks is like that.
 POOR_BITS, POOR_SHARE = 2, 0.02
+# The largest set of a size band has 1 / similarity to this power times as many shingles as the smallest.
+BAND_STEPS = 3
 
 
 def word_ids(text: Column) -> Column:
@@ -49,13 +51,15 @@ def block_keys(tokens: np.ndarray, similarity: float) -> np.ndarray:
     """Keys of the sketch blocks of a set, one of which it shares with every set that is similar but not equal.
 
     Similar sets lie in the same size band or in neighbouring ones, so a set is entered in its own
-    band and the next. Bands whose similar sets are always equal have no keys. A sketch has some
-    spare blocks, so similar sets agree in more than one. If at most the spare ones have few bits
-    set, those are left out, as one of the others then agrees too.
+    band, and in the next if that can hold similar ones. Wide bands have few sets near their end, but
+    allow for more differences; ``BAND_STEPS`` gives about the fewest keys. Bands whose similar sets are
+    always equal have no keys. A sketch has some spare blocks, so similar sets agree in more than one.
+    If at most the spare ones have few bits set, those are left out, as one of the others then agrees too.
     """
-    width = max(1 / similarity, 1.05) * (1 + 1e-6)
+    width = (max(1 / similarity, 1.05) * (1 + 1e-6)) ** BAND_STEPS
     band, keys = int(math.log(len(tokens)) / math.log(width)), [np.zeros(0, np.uint64)]
-    for b in (band, band + 1):
+    reaches_next = len(tokens) >= (similarity - SLACK) * width ** (band + 1) * (1 - 1e-6)
+    for b in (band, band + 1) if reaches_next else (band,):
         largest = math.ceil(width ** (b + 1))
         apart = math.floor((1 - similarity + SLACK) / (1 + similarity - SLACK) * 2 * largest)
         if apart:
