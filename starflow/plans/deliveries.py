@@ -12,8 +12,16 @@ from pyspark.sql import types as T
 
 from starflow import schemas
 from starflow.operators.cleaning import DEFAULT_YEAR
-from starflow.plans import audit
-from starflow.plans.loads import LoadError, build_summary, load_lookups, load_month, new_warehouse
+from starflow.plans.loads import (
+    Delivery,
+    LoadError,
+    build_summary,
+    load_lookups,
+    load_month,
+    load_together,
+    new_warehouse,
+    warehouse_lookups,
+)
 from starflow.session import new_work_dir
 from starflow.sources.tables import InputTables
 from starflow.sources.warehouse import Warehouse
@@ -137,14 +145,23 @@ def load_month_csv(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEA
 
 
 def backfill_files(wh: Warehouse, tables: InputTables, year: int = DEFAULT_YEAR) -> list[dict]:
-    """Load every CSV file of the year in order, one logged load each, then rebuild the summary once."""
+    """Load every CSV file of the year in order, one logged load each, done together; then rebuild the summary once."""
     lookups = load_lookups(wh, tables)
-    files = tables.trip_files
-    order = files.where(F.col("load_year") == year).orderBy("load_month", "source_file", "file_id").select("file_id").collect()
-    first_id = audit.next_load_id(wh)
-    entries = [load_file(wh, files, r["file_id"], year, lookups=lookups, load_id=first_id + i) for i, r in enumerate(order)]
+    files = tables.trip_files.where(F.col("load_year") == year)
+    rows = files.select("load_month", "source_file", "file_id").orderBy("load_month", "source_file", "file_id").collect()
+    order = [Delivery(year, r["load_month"], r["source_file"], str(r["file_id"])) for r in rows]
+
+    def land() -> tuple[DataFrame, dict[str, str]]:
+        landed, failed = land_files(files, new_work_dir(wh.spark, "landed-csv"))
+        faults = {str(r["file_id"]): f"{r['source_file']}: {r['reason']}" for r in failed.collect()}
+        return landed.withColumn("source_file", F.col("file_id").cast("string")), faults
+
+    def alone(file: Delivery, load_id: int) -> dict:
+        return load_file(wh, files, int(file.source_file), year, load_id=load_id)
+
+    entries = load_together(wh, land, order, year, lambda: lookups or warehouse_lookups(wh), alone)
     build_summary(wh)
-    return entries
+    return [entry | {"file_id": int(file.source_file)} for file, entry in zip(order, entries)]
 
 
 def backfill_csv_folder(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
