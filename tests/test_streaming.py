@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starflow.plans import batch
 from starflow.session import new_work_dir
 from starflow.sources.tables import InputTables
-from starflow.streaming.trips import TripStream, land_trip_lines
+from starflow.streaming.trips import TripStream, batch_size, land_trip_lines
 
 
 def test_stream_with_restart_matches_batch(spark, data_root):
@@ -52,3 +52,15 @@ def test_replayed_batch_rewrites_the_same_rows(spark, data_root):
     stream.process_batch(lines, 0)  # the same batch again, as after a crash before its commit
     assert frame_diff(stream.summary().toPandas(), before) is None
     assert stream.quarantine().count() == batch.rejected_rows(lines).count()
+
+
+def test_a_long_backlog_takes_few_batches(spark):
+    # 40 source files and one of 2.5 million line numbers, made up for this test.
+    lines = spark.range(40).selectExpr("concat('trips_', id, '.csv') as source_file", "2L as line_number")
+    lines = lines.union(spark.range(3).selectExpr("'large.csv'", "id * 1000000 + 2"))
+    landing = f"{new_work_dir(spark, 'stream-backlog')}/landing"
+    land_trip_lines(lines, landing)
+    files = len(spark.read.parquet(landing).inputFiles())
+    assert 41 <= files <= 43
+    assert batch_size(spark, landing, 4) == -(-files // 4)
+    assert batch_size(spark, landing, 50) == 50
