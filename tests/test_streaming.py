@@ -6,7 +6,9 @@ from conftest import duck_with_tables
 from frames import frame_diff
 from pyspark.sql import functions as F
 
+from starflow.operators.lookups import Lookups
 from starflow.plans import batch
+from starflow.schemas import RAW_TRIP_FIELDS
 from starflow.session import new_work_dir
 from starflow.sources.tables import InputTables
 from starflow.streaming.trips import TripStream, batch_size, land_trip_lines
@@ -64,3 +66,30 @@ def test_a_long_backlog_takes_few_batches(spark):
     assert 41 <= files <= 43
     assert batch_size(spark, landing, 4) == -(-files // 4)
     assert batch_size(spark, landing, 50) == 50
+
+
+def test_a_batch_is_stored_in_few_files_and_keeps_what_it_replaces(spark):
+    # 500 trips sent twice, made up for this test; the second file has lower tips, so its copies win.
+    trip = {
+        "VendorID": "1", "tpep_pickup_datetime": "2025-03-01 10:00:00", "tpep_dropoff_datetime": "2025-03-01 10:20:00",
+        "PULocationID": "1", "DOLocationID": "1", "payment_type": "1", "RatecodeID": "1", "total_amount": "9.50",
+    }
+
+    def landed(file: str, tip: str):
+        lines = spark.range(500).select(F.lit(file).alias("source_file"), F.col("id").alias("line_number"))
+        fields = {c: F.lit(trip.get(c)).cast("string") for c in RAW_TRIP_FIELDS}
+        return lines.select("*", *[v.alias(c) for c, v in fields.items()]).withColumns(
+            {"trip_distance": F.col("line_number").cast("string"), "tip_amount": F.lit(tip)}
+        )
+
+    root = new_work_dir(spark, "stream-files")
+    zones = spark.createDataFrame([(1, "A", "a", "x")], "location_id int, borough string, zone string, service_zone string")
+    pays = spark.createDataFrame([(1, "Cash")], "payment_type_id int, payment_type_name string")
+    rates = spark.createDataFrame([(1, "Standard")], "rate_code_id int, rate_code_name string")
+    stream = TripStream(spark, f"{root}/landing", f"{root}/state", Lookups(zones, pays, rates))
+    for file, tip in (("first.csv", "2.00"), ("second.csv", "1.00")):
+        land_trip_lines(landed(file, tip), stream.landing_dir, mode="append")
+        stream.run_until_caught_up()
+    assert len(spark.read.parquet(stream.path("versions")).inputFiles()) == 2
+    assert [(r["total_trips"], r["total_tip"]) for r in stream.summary().collect()] == [(500, 500)]
+    assert {(r["received_rows"], r["valid_rows"]) for r in stream.progress().collect()} == {(500, 500)}
