@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from starflow import schemas
 from starflow.functions import business_key, month_of_minute_key, try_timestamp, year_of_minute_key
+from starflow.functions.keys import version_hashes
 from starflow.operators.cleaning import DEFAULT_YEAR
 from starflow.plans import audit
 from starflow.plans.batch import CLEAN_TRIP_ROWS_SQL, clean_batch
@@ -394,8 +395,9 @@ def redelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = InputTables(spark, source_dir).trip_records
     version = F.struct(*schemas.RAW_TRIP_FIELDS)
     return (
-        lines.groupBy("source_file", "line_number")
-        .agg(F.count(F.lit(1)).cast("int").alias("copies"), (F.count_distinct(version) == 1).alias("identical"))
+        lines.select("source_file", "line_number", *version_hashes(schemas.RAW_TRIP_FIELDS))
+        .groupBy("source_file", "line_number")
+        .agg(F.count(F.lit(1)).cast("int").alias("copies"), same.alias("identical"))
         .where(F.col("copies") > 1)
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starflow import schemas
 from starflow.operators import dedup
-from starflow.plans import batch
+from starflow.plans import batch, checks
 from starflow.sources.tables import INPUT_SCHEMAS
 
 
@@ -37,3 +37,12 @@ def test_trips_are_sorted_once_to_drop_copies(spark, tmp_path, monkeypatch):
     assert plan(thinned_out_first).count("Sort [") == 2
     assert sorted(once.collect()) == sorted(thinned_out_first.collect())
     assert once.count() == 2
+
+
+def test_resent_lines_are_compared_by_hashes(spark, tmp_path):
+    moved = {"extra": "1", "mta_tax": None}, {"extra": None, "mta_tax": "1"}
+    lines = [trip_line(1), trip_line(1), trip_line(2, **moved[0]), trip_line(2, **moved[1]), trip_line(3)]
+    found = checks.redelivered_lines(spark, landed(spark, tmp_path / "t", lines))
+    assert {(r.line_number, r.copies, r.identical) for r in found.collect()} == {(1, 2, True), (2, 2, False)}
+    assert "distinct" not in plan(found) and "keys=[source_file" in plan(found)
+    assert "mta_tax" not in plan(found).split("Exchange")[0]
