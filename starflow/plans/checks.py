@@ -18,6 +18,7 @@ from starflow import schemas
 from starflow.functions import business_key, month_of_minute_key, try_timestamp, year_of_minute_key
 from starflow.functions.keys import version_hashes
 from starflow.operators.cleaning import DEFAULT_YEAR
+from starflow.operators.dedup import repeated_only
 from starflow.plans import audit
 from starflow.plans.batch import CLEAN_TRIP_ROWS_SQL, clean_batch
 from starflow.plans.loads import BACKFILL_FACT_SQL, BUILD_TRIP_SUMMARY_SQL, full_warehouse
@@ -35,8 +36,7 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def duplicated_values(df: DataFrame, check_name: str, key: Column) -> DataFrame:
     """Key values (as text) held by more than one row; NULL keys are not counted."""
     return (
-        df.select(key.cast("string").alias("key_value"))
-        .where(F.col("key_value").isNotNull())
+        repeated_only(df.select(key.cast("string").alias("key_value")).where(F.col("key_value").isNotNull()), "key_value")
         .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
@@ -393,7 +393,7 @@ FROM trip_records GROUP BY source_file, line_number HAVING count(*) > 1
 def redelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """File lines that landed more than once, and whether all copies agree in all 20 fields."""
     lines = InputTables(spark, source_dir).trip_records
-    version = F.struct(*schemas.RAW_TRIP_FIELDS)
+    same = (F.min("hash_a") == F.max("hash_a")) & (F.min("hash_b") == F.max("hash_b"))
     return (
         lines.select("source_file", "line_number", *version_hashes(schemas.RAW_TRIP_FIELDS))
         .groupBy("source_file", "line_number")

@@ -46,3 +46,10 @@ def test_resent_lines_are_compared_by_hashes(spark, tmp_path):
     assert {(r.line_number, r.copies, r.identical) for r in found.collect()} == {(1, 2, True), (2, 2, False)}
     assert "distinct" not in plan(found) and "keys=[source_file" in plan(found)
     assert "mta_tax" not in plan(found).split("Exchange")[0]
+
+
+def test_only_repeated_keys_are_counted_as_text(spark, tmp_path):
+    source = landed(spark, tmp_path / "t", [trip_line(1), trip_line(1, VendorID="2"), trip_line(2, "b.csv", extra="1"), trip_line(3, VendorID="3")])
+    found = checks.check_unique_keys(spark, source)
+    assert {(r.check_name, r.occurrences) for r in found.collect()} == {("trip_records.line", 2), ("silver.trip_key", 2)}
+    assert "xxhash64" in plan(found)
