@@ -53,3 +53,10 @@ def test_only_repeated_keys_are_counted_as_text(spark, tmp_path):
     found = checks.check_unique_keys(spark, source)
     assert {(r.check_name, r.occurrences) for r in found.collect()} == {("trip_records.line", 2), ("silver.trip_key", 2)}
     assert "xxhash64" in plan(found)
+
+
+def test_duplicate_keys_are_compared_by_hashes(spark, tmp_path):
+    source = landed(spark, tmp_path / "t", [trip_line(1), trip_line(2, "b.csv", extra="1"), trip_line(3, VendorID="3")])
+    repeated = batch.duplicate_trip_keys(spark, source)
+    assert [(r.row_count, r.files, r.versions, r.first_file) for r in repeated.collect()] == [(2, 2, 2, "a.csv")]
+    assert "xxhash64" in plan(repeated)
