@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from starflow import schemas
 from starflow.operators import dedup
-from starflow.plans import batch, checks
+from starflow.operators.lookups import Lookups
+from starflow.plans import batch, checks, loads
 from starflow.sources.tables import INPUT_SCHEMAS
 
 
@@ -60,3 +65,25 @@ def test_duplicate_keys_are_compared_by_hashes(spark, tmp_path):
     repeated = batch.duplicate_trip_keys(spark, source)
     assert [(r.row_count, r.files, r.versions, r.first_file) for r in repeated.collect()] == [(2, 2, 2, "a.csv")]
     assert "xxhash64" in plan(repeated)
+
+
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_the_first_load_that_resolves_a_key_stores_it(spark, hot_keys):
+    start = dt.datetime(2025, 3, 1, 10)
+    base = {"pickup_datetime": start, "dropoff_datetime": start + dt.timedelta(minutes=9), "pickup_location_id": 1, "dropoff_location_id": 1, "rate_code_id": 1}
+    # Key, load position, payment type (9 is unknown) and passengers.
+    rows = [("a", 0, 9, 1), ("a", 0, 1, 2), ("a", 1, 1, 4), ("a", 1, 1, 3), ("b", 2, 1, 1), ("b", 2, 1, 1), ("c", 0, 1, 1), ("d", 0, 9, 1)]
+    names = schemas.SILVER_TRIPS.fieldNames()
+    made = [dict.fromkeys(names) | base | {"trip_key": k, "payment_type": pay, "passenger_count": n} for k, _, pay, n in rows]
+    clean = spark.createDataFrame([(*[m[n] for n in names], r[1]) for m, r in zip(made, rows)], f"{ddl(schemas.SILVER_TRIPS)}, _seq int")
+    lookups = Lookups(
+        spark.createDataFrame([(1, "x", "x", "x")], schemas.ZONE_LOOKUP), spark.createDataFrame([(1, "x")], schemas.PAYMENT_TYPES),
+        spark.createDataFrame([(1, "x")], schemas.RATE_CODES),
+    ).bounded()
+    first = loads.first_copies(clean, lookups, spark.createDataFrame([("c",)], "trip_key string"), hot_keys)
+    assert plan(first).count("hashpartitioning(_bucket") == 1
+    assert sorted((r.trip_key, r["_seq"], r.passenger_count) for r in first.collect()) == [("a", 1, 3), ("b", 2, 1)]
+
+
+def ddl(schema):
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
