@@ -9,7 +9,7 @@ import pytest
 from starflow import schemas
 from starflow.operators import dedup
 from starflow.operators.lookups import Lookups
-from starflow.plans import batch, checks, loads
+from starflow.plans import batch, checks, loads, restart
 from starflow.sources.tables import INPUT_SCHEMAS
 
 
@@ -67,6 +67,13 @@ def test_duplicate_keys_are_compared_by_hashes(spark, tmp_path):
     assert "xxhash64" in plan(repeated)
 
 
+def test_stage_counts_shuffle_trips_by_key_only(spark, tmp_path):
+    lines = [trip_line(1, "a.csv"), trip_line(2, "a.csv"), trip_line(1, "b.csv"), trip_line(2, "b.csv", VendorID="2")]
+    counts = restart.load_stage_counts(spark, landed(spark, tmp_path / "t", lines))
+    assert "hashpartitioning(trip_key" in plan(counts) and "hashpartitioning(source_file, trip_key" not in plan(counts)
+    assert {(r.source_file, r.valid_rows, r.distinct_keys, r.resolved_trips) for r in counts.collect()} == {("a.csv", 2, 1, 0), ("b.csv", 2, 2, 0)}
+
+
 @pytest.mark.parametrize("hot_keys", [False, True])
 def test_the_first_load_that_resolves_a_key_stores_it(spark, hot_keys):
     start = dt.datetime(2025, 3, 1, 10)
