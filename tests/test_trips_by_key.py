@@ -10,7 +10,7 @@ from starflow import schemas
 from starflow.operators import dedup
 from starflow.operators.lookups import Lookups
 from starflow.plans import batch, checks, loads, restart
-from starflow.sources.tables import INPUT_SCHEMAS
+from starflow.sources.tables import INPUT_SCHEMAS, InputTables
 
 
 def trip_line(number, file="a.csv", **changed):
@@ -74,6 +74,12 @@ def test_stage_counts_shuffle_trips_by_key_only(spark, tmp_path):
     assert {(r.source_file, r.valid_rows, r.distinct_keys, r.resolved_trips) for r in counts.collect()} == {("a.csv", 2, 1, 0), ("b.csv", 2, 2, 0)}
 
 
+def test_reconciliation_shuffles_landed_trips_by_key_only(spark, tmp_path):
+    tables = InputTables(spark, landed(spark, tmp_path / "t", [trip_line(1)]))
+    files = restart.reconcile_files(loads.new_warehouse(spark), tables)
+    assert "hashpartitioning(trip_key" in plan(files) and "hashpartitioning(source_file, trip_key" not in plan(files)
+
+
 @pytest.mark.parametrize("hot_keys", [False, True])
 def test_the_first_load_that_resolves_a_key_stores_it(spark, hot_keys):
     start = dt.datetime(2025, 3, 1, 10)
