@@ -98,5 +98,20 @@ def test_the_first_load_that_resolves_a_key_stores_it(spark, hot_keys):
     assert sorted((r.trip_key, r["_seq"], r.passenger_count) for r in first.collect()) == [("a", 1, 3), ("b", 2, 1)]
 
 
+def test_new_trips_are_numbered_without_another_shuffle(spark, tmp_path, monkeypatch):
+    staged = []
+
+    def store(_wh, new, _first_id, _top):
+        staged.append(new)
+        return {0: new.count()}, {0: [202503]}
+
+    monkeypatch.setattr(loads, "store_numbered", store)
+    wh = loads.new_warehouse(spark)
+    wh.overwrite("silver", batch.clean_batch(InputTables(spark, landed(spark, tmp_path / "t", [trip_line(1), trip_line(2)]))))
+    lookups = loads.warehouse_lookups(wh, require_rows=False)
+    assert loads.load_fact(wh, lookups).inserted == 0
+    assert "_bucket" in staged[0].columns and plan(staged[0]).count("hashpartitioning(_bucket") == 1
+
+
 def ddl(schema):
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
