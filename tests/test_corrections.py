@@ -8,7 +8,10 @@ from __future__ import annotations
 import datetime as dt
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from starflow import schemas
+from starflow.operators.lookups import Lookups
 from starflow.plans import corrections, loads, zones
 from starflow.session import new_work_dir
 from starflow.sources.warehouse import Warehouse
@@ -118,3 +121,14 @@ def test_recovered_trips_come_from_the_first_file_that_carries_them(spark):
     assert {tuple(r)[-1] for r in wh.read("dim_location").where("location_id = -1").collect()} == {"Unknown"}
     entry = loads.load_month(wh, tables.trip_records, None, 2025, 1, "jan")
     assert (entry["status"], entry["rows_inserted"]) == ("SUCCESS", 0)
+
+
+def test_lacking_trips_are_found_by_hashes_of_their_keys(spark, tmp_path):
+    codes = "trip_key string, pickup_location_id int, dropoff_location_id int, payment_type int, rate_code_id int"
+    trips = spark.createDataFrame([("a", 1, 1, 1, 1), ("b", 1, 1, 9, 1), ("b", 1, 1, 1, 1), ("c", 1, 1, None, 1), ("d", 1, 1, 9, 1), ("e", 1, 1, 1, 1)], codes)
+    stored = spark.createDataFrame([("a",), ("d",)], "trip_key string")
+    one = spark.range(1, 2).select(F.col("id").cast("int"))
+    lookups = Lookups(*[one.withColumnRenamed("id", c) for c in ("location_id", "payment_type_id", "rate_code_id")])
+    # A key counts as lacking with all its trips, whether their codes are known or not.
+    lacking = corrections.lacking_trips(trips, stored, lookups, str(tmp_path / "lacking"))
+    assert sorted(r.trip_key for r in lacking.collect()) == ["b", "b", "c", "e"]
